@@ -25,7 +25,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return float(f"{value:.9g}")
+        return float(f"{value:.8g}")
     if isinstance(value, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(value)
         if ts.tzinfo is not None:
