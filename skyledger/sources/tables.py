@@ -41,3 +41,25 @@ class FlightTables:
     @property
     def flight_status(self) -> DataFrame:
         return self.table("flight_status")
+
+
+def table_stream_path(spark: SparkSession, folder: str, name: str) -> str:
+    """A path the streaming file source accepts for table ``name``.
+
+    The streaming source watches folders. A table kept as a single file is
+    addressed by a one-file glob, so the same jobs run over a folder that new
+    files keep arriving in and over a table written once.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+        return path[:-1] + f"[{path[-1]}]"
+    return path
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """Read table ``name`` of ``folder`` as a stream, files in arrival order."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+            .parquet(table_stream_path(spark, folder, name)))
