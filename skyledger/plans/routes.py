@@ -9,6 +9,7 @@ from skyledger.functions.clock import hhmm_to_minutes
 from skyledger.functions.geo import great_circle_miles
 from skyledger.functions.routes import undirected_pair
 from skyledger.operators.picks import first_per_group
+from skyledger.operators.spatial import nearest_neighbors
 from skyledger.sources.tables import FlightTables
 
 
@@ -124,6 +125,13 @@ def distance_vs_great_circle(flights: DataFrame, airports: DataFrame) -> DataFra
                       .alias("deviation"))
 
 
+def nearest_airports(airports: DataFrame, k: int = 3) -> DataFrame:
+    """For each airport code with one known coordinate pair, its ``k`` nearest other codes."""
+    coords = airport_coordinates(airports).select(F.col("IATA_CODE").alias("id"), "lat", "lon")
+    near = nearest_neighbors(coords, k)
+    return near.select(F.col("id").alias("IATA_CODE"), "rank", "neighbor", "miles")
+
+
 def same_airline_connections(flights: DataFrame, min_gap: int = 45, max_gap: int = 180,
                              buffer: int = 30) -> DataFrame:
     """Same-carrier connections at each airport and how many the inbound delay would break.
@@ -186,6 +194,10 @@ def run_distance_vs_great_circle(spark: SparkSession, folder: str) -> DataFrame:
     return distance_vs_great_circle(t.flights, t.airports)
 
 
+def run_nearest_airports(spark: SparkSession, folder: str) -> DataFrame:
+    return nearest_airports(FlightTables(spark, folder).airports)
+
+
 def run_same_airline_connections(spark: SparkSession, folder: str) -> DataFrame:
     return same_airline_connections(FlightTables(spark, folder).flights)
 
