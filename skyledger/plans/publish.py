@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans.reference_reports import published_reports
+from skyledger.plans.core_reports import published_reports
 from skyledger.schema import FLIGHT_COLUMN_NAMES, SEVEN_DELAYS
 from skyledger.sources.csv import read_dimension_csv, read_flights_csv, with_flight_types
 from skyledger.sources.sinks import Target, load_raw_tables, publish_report

@@ -1,6 +1,6 @@
-"""Reports that answer the titles of the notebook's reports.
+"""Reports that answer the titles of the core reports.
 
-The notebook's on-time, delay, delay-reason and unique-route reports compute
+The core on-time, delay, delay-reason and unique-route reports compute
 something other than their titles say; these versions compute what the titles
 ask for. Airline and airport rows repeated exactly count once here.
 """

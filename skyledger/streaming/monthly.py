@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from skyledger.plans.reference_reports import monthly_flight_counts
+from skyledger.plans.core_reports import monthly_flight_counts
 from skyledger.schema import FLIGHTS_SCHEMA
 from skyledger.session import new_work_folder
 from skyledger.sources.tables import FlightTables, read_table_stream
