@@ -17,10 +17,22 @@ from skyledger.sources.tables import FlightTables
 ON_TIME_MINUTES = 15
 
 
+def distinct_tail_rows(flights: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct flights rows with a tail number, hash-partitioned by ``keys``.
+
+    ``keys`` start with the tail and are the grouping of the step that
+    follows (an aircraft's day, or the aircraft). Partitioning by them first
+    means the distinct (keyed on all columns, which include them) and that
+    step reuse one shuffle, and no partition holds more than one key's rows
+    beyond what the step itself needs.
+    """
+    return flights.where(F.col("TAIL_NUMBER").isNotNull()).repartition(*keys).distinct()
+
+
 def aircraft_rotation_legs(flights: DataFrame) -> DataFrame:
     """Number each aircraft's legs within a day and attach the previous leg's end."""
     day = ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"]
-    rows = flights.distinct().where(F.col("TAIL_NUMBER").isNotNull())
+    rows = distinct_tail_rows(flights, day)
     w = Window.partitionBy(*day).orderBy(
         F.col("SCHEDULED_DEPARTURE").asc_nulls_first(), F.col("FLIGHT_NUMBER").asc_nulls_first(),
         F.col("ORIGIN_AIRPORT").asc_nulls_first(), F.col("DESTINATION_AIRPORT").asc_nulls_first())
@@ -35,7 +47,7 @@ def aircraft_rotation_legs(flights: DataFrame) -> DataFrame:
 def aircraft_daily_utilization(flights: DataFrame) -> DataFrame:
     """Per aircraft and day: scheduled and flown legs, airborne minutes and miles flown."""
     flown = F.col("CANCELLED") == 0
-    return (flights.distinct().where(F.col("TAIL_NUMBER").isNotNull())
+    return (distinct_tail_rows(flights, ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"])
             .groupBy("TAIL_NUMBER", "YEAR", "MONTH", "DAY")
             .agg(F.count(F.lit(1)).alias("legs"), F.count_if(flown).alias("flown_legs"),
                  F.coalesce(F.sum("AIR_TIME"), F.lit(0)).cast("long").alias("air_minutes"),
@@ -49,7 +61,7 @@ def on_time_streaks(flights: DataFrame) -> DataFrame:
     A run id is the number of not-on-time flights before a row; on-time rows
     sharing a run id are one run (gaps and islands).
     """
-    rows = flights.distinct().where(F.col("TAIL_NUMBER").isNotNull())
+    rows = distinct_tail_rows(flights, ["TAIL_NUMBER"])
     on_time = F.col("ARRIVAL_DELAY").isNotNull() & (F.col("ARRIVAL_DELAY") < ON_TIME_MINUTES)
     order = [F.col(c).asc_nulls_first() for c in
              ["YEAR", "MONTH", "DAY", "SCHEDULED_DEPARTURE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT",

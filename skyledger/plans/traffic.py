@@ -122,12 +122,21 @@ def daily_traffic_anomalies(flights: DataFrame, year: int = 2015, threshold: flo
              .groupBy(F.col("ORIGIN_AIRPORT").alias("airport"), flight_date().alias("date"))
              .agg(F.count(F.lit(1)).alias("flights")))
     w = Window.partitionBy("airport")
-    stats = (daily.withColumn("mean", F.avg("flights").over(w))
+    exact = "decimal(38,0)"
+    stats = (daily.withColumn("_n", F.count(F.lit(1)).over(w).cast(exact))
+             .withColumn("_s", F.sum("flights").over(w).cast(exact))
+             .withColumn("_q", F.sum(F.col("flights") * F.col("flights")).over(w).cast(exact))
+             .withColumn("mean", F.avg("flights").over(w))
              .withColumn("stddev", F.stddev_pop("flights").over(w)))
-    scored = stats.where(F.col("stddev") > 0).withColumn(
-        "z", (F.col("flights") - F.col("mean")) / F.col("stddev"))
-    return scored.where(F.abs(F.col("z")) >= threshold).select(
-        "airport", "date", "flights", "mean", "stddev", "z")
+    # |z| >= t and stddev > 0, decided exactly on integers: with n days, sum S
+    # and sum of squares Q, (n*f - S)^2 >= t^2 * (n*Q - S^2) and n*Q > S^2.
+    f = F.col("flights").cast(exact)
+    spread = F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")
+    offset = F.col("_n") * f - F.col("_s")
+    t2 = F.lit(threshold * threshold).cast("decimal(38,10)")
+    flagged = stats.where((spread > 0) & (offset * offset >= t2 * spread))
+    return flagged.select("airport", "date", "flights", "mean", "stddev",
+                          ((F.col("flights") - F.col("mean")) / F.col("stddev")).alias("z"))
 
 
 def run_carrier_airport_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,8 +246,14 @@ WITH d AS (
   FROM flights WHERE YEAR = 2015 AND ORIGIN_AIRPORT IS NOT NULL GROUP BY 1, 2
 ), s AS (
   SELECT *, avg(flights) OVER (PARTITION BY airport) AS mean,
-         stddev_pop(flights) OVER (PARTITION BY airport) AS stddev FROM d
+         stddev_pop(flights) OVER (PARTITION BY airport) AS stddev,
+         CAST(count(*) OVER (PARTITION BY airport) AS HUGEINT) AS n,
+         CAST(sum(flights) OVER (PARTITION BY airport) AS HUGEINT) AS s1,
+         CAST(sum(flights * flights) OVER (PARTITION BY airport) AS HUGEINT) AS s2
+  FROM d
 )
 SELECT airport, date, flights, mean, stddev, (flights - mean) / stddev AS z
-FROM s WHERE stddev > 0 AND abs((flights - mean) / stddev) >= 3
+FROM s
+WHERE n * s2 - s1 * s1 > 0
+  AND (n * flights - s1) * (n * flights - s1) >= 9 * (n * s2 - s1 * s1)
 """
