@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,7 @@ def cancellation_spike_days(flights: DataFrame, min_flights: int = 20,
     (airport, day, reason) and the pick is an aggregate too, so no group is
     ever sorted whole.
     """
+    share = Fraction(str(min_share))
     dated = flights.where(F.col("ORIGIN_AIRPORT").isNotNull()).select(
         F.col("ORIGIN_AIRPORT").alias("airport"), flight_date().alias("date"), "CANCELLED",
         "CANCELLATION_REASON")
@@ -49,7 +52,9 @@ def cancellation_spike_days(flights: DataFrame, min_flights: int = 20,
             .agg(F.count(F.lit(1)).alias("flights"),
                  F.count_if(F.col("CANCELLED") == 1).alias("cancelled"))
             .withColumn("cancel_share", F.col("cancelled") / F.col("flights"))
-            .where((F.col("flights") >= min_flights) & (F.col("cancel_share") >= min_share)))
+            .where((F.col("flights") >= min_flights)
+                   & (F.col("cancelled") * F.lit(share.denominator)
+                      >= F.col("flights") * F.lit(share.numerator))))
     reasons = (dated.where((F.col("CANCELLED") == 1) & F.col("CANCELLATION_REASON").isNotNull())
                .join(days.select("airport", "date"), ["airport", "date"], "left_semi")
                .groupBy("airport", "date", "CANCELLATION_REASON")

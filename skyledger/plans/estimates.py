@@ -7,6 +7,8 @@ carrier or airport holding a third of the flights costs one sketch per task.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +82,8 @@ def heavy_hitter_routes(flights: DataFrame, share: float = 0.01) -> DataFrame:
               .groupBy("ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
               .agg(F.count(F.lit(1)).alias("flights")))
     n = total.first()["_n"]
-    return routes.where(F.col("flights") >= F.lit(share) * F.lit(n))
+    frac = Fraction(str(share))
+    return routes.where(F.col("flights") * F.lit(frac.denominator) >= F.lit(n * frac.numerator))
 
 
 def sampled_on_time_share(flights: DataFrame, fraction: float = 0.01, seed: int = SAMPLE_SEED
