@@ -1,8 +1,8 @@
 """The whole flight job: CSV inputs to raw tables and six published report tables.
 
-The three inputs are read once each; the raw copies and the reports are all
-computed from those reads, so every report reads the fact from its source
-columns. Each of the nine writes replaces its table, so a rerun after a
+The CSV text is parsed once, when the raw copies are stored; with a columnar
+target the six reports then read those stored copies, so each report scans
+only the columns it needs. Each of the nine writes replaces its table, so a rerun after a
 finished or failed run leaves exactly the nine current tables.
 """
 
@@ -20,6 +20,9 @@ from skyledger.sources.sinks import Target, load_raw_tables, publish_report
 
 RAW_TABLES = ["airlines", "airports", "flights"]
 
+# Target formats whose stored copy the reports read instead of the CSV text.
+COLUMNAR_FORMATS = {"parquet", "orc"}
+
 # Flights columns the six reports read; the job requires these and keeps any others.
 REPORT_COLUMNS = ["YEAR", "MONTH", "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "CANCELLED",
                   "CANCELLATION_REASON", *SEVEN_DELAYS]
@@ -39,6 +42,10 @@ def run_pipeline(spark: SparkSession, airlines_path: str, airports_path: str, fl
     airports = read_dimension_csv(spark, airports_path)
     flights = read_flights_csv(spark, flights_path, REPORT_COLUMNS)
     load_raw_tables(target, {"airlines": airlines, "airports": airports, "flights": flights})
+    if target.format in COLUMNAR_FORMATS:
+        # The CSV text is parsed once, by the raw load; the reports read the
+        # stored columnar copy, with column pruning and pushed-down filters.
+        airlines, airports, flights = (target.read(spark, name) for name in RAW_TABLES)
     reports = published_reports(flights, airlines, airports)
     for name, report in reports.items():
         publish_report(target, report, name)

@@ -60,9 +60,12 @@ def delay_cause_counts(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def most_unique_routes(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """The airline name or names serving the most distinct undirected routes; ties all kept."""
-    ends = (flights.select("AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
-            .where(F.col("ORIGIN_AIRPORT").isNotNull() & F.col("DESTINATION_AIRPORT").isNotNull()))
     lo, hi = undirected_pair()
+    ends = (flights.where(F.col("ORIGIN_AIRPORT").isNotNull()
+                          & F.col("DESTINATION_AIRPORT").isNotNull())
+            .select("AIRLINE", lo.alias("ORIGIN_AIRPORT"), hi.alias("DESTINATION_AIRPORT"))
+            .distinct())
+    lo, hi = F.col("ORIGIN_AIRPORT"), F.col("DESTINATION_AIRPORT")
     routes = (join_airline(ends, airlines, distinct=True)
               .select(F.col(AIRLINE_NAME).alias("AIRLINE"), lo.alias("lo"), hi.alias("hi"))
               .distinct()
