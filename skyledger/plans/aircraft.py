@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import hhmm_to_minutes
 from skyledger.operators.picks import first_per_group
+from skyledger.schema import FLIGHT_COLUMN_NAMES
 from skyledger.sources.tables import FlightTables
 
 # Arrivals under this many minutes late count as on time.
@@ -90,6 +92,55 @@ def tail_carrier_conflicts(flights: DataFrame) -> DataFrame:
             .select("TAIL_NUMBER", "carriers", "flights", F.col("AIRLINE").alias("main_carrier")))
 
 
+# Leg order within an aircraft's day: schedule first, then every other column,
+# which makes the order total over distinct rows.
+TURN_ORDER = ["SCHEDULED_DEPARTURE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT"] + [
+    c for c in FLIGHT_COLUMN_NAMES if c not in
+    {"SCHEDULED_DEPARTURE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT",
+     "TAIL_NUMBER", "YEAR", "MONTH", "DAY"}]
+
+
+def turnaround_times(flights: DataFrame, tight_minutes: int = 30) -> DataFrame:
+    """Ground time between an aircraft's consecutive legs, per airport and carrier code.
+
+    A turn is a pair of consecutive legs of one tail on one day (ordered as in
+    the rotation legs) where the first leg's destination is the second's
+    origin, the first leg arrived (not cancelled or diverted) and the second
+    departed. Scheduled turn: the second leg's scheduled departure minus the
+    first's scheduled arrival; actual turn: departure time minus arrival
+    time, both as minutes after midnight; turns crossing midnight (negative)
+    are left out. ``tight_turns`` counts scheduled turns under
+    ``tight_minutes``; ``late_out_after_late_in`` counts turns where a late
+    arrival (15 or more minutes) was followed by a late departure.
+    """
+    day = ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"]
+    rows = distinct_tail_rows(flights, day)
+    w = Window.partitionBy(*day).orderBy(*[F.col(c).asc_nulls_first() for c in TURN_ORDER])
+    prev = {c: F.lag(c).over(w) for c in ["DESTINATION_AIRPORT", "SCHEDULED_ARRIVAL", "ARRIVAL_TIME",
+                                          "ARRIVAL_DELAY", "CANCELLED", "DIVERTED", "AIRLINE"]}
+    legs = rows.select("AIRLINE", "ORIGIN_AIRPORT", "SCHEDULED_DEPARTURE", "DEPARTURE_TIME",
+                       "DEPARTURE_DELAY", "CANCELLED",
+                       *[v.alias(f"_prev_{k}") for k, v in prev.items()])
+    turns = legs.where((F.col("_prev_DESTINATION_AIRPORT") == F.col("ORIGIN_AIRPORT"))
+                       & (F.col("_prev_CANCELLED") == 0) & (F.col("_prev_DIVERTED") == 0)
+                       & (F.col("CANCELLED") == 0))
+    sched = hhmm_to_minutes("SCHEDULED_DEPARTURE") - hhmm_to_minutes("_prev_SCHEDULED_ARRIVAL")
+    actual = hhmm_to_minutes("DEPARTURE_TIME") - hhmm_to_minutes("_prev_ARRIVAL_TIME")
+    turns = (turns.withColumn("_sched", sched).withColumn("_actual", actual)
+             .where((F.col("_sched") >= 0) & (F.col("_actual") >= 0)))
+    return (turns.groupBy(F.col("ORIGIN_AIRPORT").alias("airport"), "AIRLINE")
+            .agg(F.count(F.lit(1)).alias("turns"),
+                 F.avg("_sched").alias("avg_scheduled_turn"),
+                 F.avg("_actual").alias("avg_actual_turn"),
+                 F.count_if(F.col("_sched") < tight_minutes).alias("tight_turns"),
+                 F.count_if((F.col("_prev_ARRIVAL_DELAY") >= 15) & (F.col("DEPARTURE_DELAY") >= 15))
+                 .alias("late_out_after_late_in")))
+
+
+def run_turnaround_times(spark: SparkSession, folder: str) -> DataFrame:
+    return turnaround_times(FlightTables(spark, folder).flights)
+
+
 def run_aircraft_rotation_legs(spark: SparkSession, folder: str) -> DataFrame:
     return aircraft_rotation_legs(FlightTables(spark, folder).flights)
 
@@ -144,3 +195,28 @@ o AS (
 SELECT TAIL_NUMBER, CAST(sum(n) AS BIGINT) AS flights, CAST(max(s) AS BIGINT) AS longest_streak
 FROM r GROUP BY 1
 """
+
+TURNAROUND_TIMES_SQL = """
+WITH f AS (SELECT DISTINCT * FROM flights WHERE TAIL_NUMBER IS NOT NULL),
+l AS (
+  SELECT AIRLINE, ORIGIN_AIRPORT, SCHEDULED_DEPARTURE, DEPARTURE_TIME, DEPARTURE_DELAY, CANCELLED,
+    lag(DESTINATION_AIRPORT) OVER w AS p_dest, lag(SCHEDULED_ARRIVAL) OVER w AS p_sched_arr,
+    lag(ARRIVAL_TIME) OVER w AS p_arr, lag(ARRIVAL_DELAY) OVER w AS p_delay,
+    lag(CANCELLED) OVER w AS p_cancelled, lag(DIVERTED) OVER w AS p_diverted
+  FROM f
+  WINDOW w AS (PARTITION BY TAIL_NUMBER, YEAR, MONTH, DAY ORDER BY """ + ", ".join(
+    f"{c} NULLS FIRST" for c in TURN_ORDER) + """)
+), t AS (
+  SELECT *,
+    (SCHEDULED_DEPARTURE // 100) * 60 + SCHEDULED_DEPARTURE % 100
+      - ((p_sched_arr // 100) * 60 + p_sched_arr % 100) AS sched,
+    (DEPARTURE_TIME // 100) * 60 + DEPARTURE_TIME % 100 - ((p_arr // 100) * 60 + p_arr % 100) AS actual
+  FROM l
+  WHERE p_dest = ORIGIN_AIRPORT AND p_cancelled = 0 AND p_diverted = 0 AND CANCELLED = 0
+)
+SELECT ORIGIN_AIRPORT AS airport, AIRLINE, count(*) AS turns, avg(sched) AS avg_scheduled_turn,
+       avg(actual) AS avg_actual_turn, count(*) FILTER (WHERE sched < 30) AS tight_turns,
+       count(*) FILTER (WHERE p_delay >= 15 AND DEPARTURE_DELAY >= 15) AS late_out_after_late_in
+FROM t WHERE sched >= 0 AND actual >= 0
+GROUP BY 1, 2
+"""

@@ -63,6 +63,7 @@ CASES = [
     ("tail_carrier_conflicts", aircraft.run_tail_carrier_conflicts,
      aircraft.TAIL_CARRIER_CONFLICTS_SQL),
     ("on_time_streaks", aircraft.run_on_time_streaks, aircraft.ON_TIME_STREAKS_SQL),
+    ("turnaround_times", aircraft.run_turnaround_times, aircraft.TURNAROUND_TIMES_SQL),
     ("orphan_flight_codes", quality.run_orphan_flight_codes, quality.ORPHAN_FLIGHT_CODES_SQL),
     ("dimension_code_conflicts", quality.run_dimension_code_conflicts,
      quality.DIMENSION_CODE_CONFLICTS_SQL),
