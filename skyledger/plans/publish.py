@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.plans.core_reports import published_reports
 from skyledger.schema import FLIGHT_COLUMN_NAMES, SEVEN_DELAYS
 from skyledger.sources.csv import read_dimension_csv, read_flights_csv, with_flight_types
-from skyledger.sources.sinks import Target, load_raw_tables, publish_report
+from skyledger.sources.sinks import Target, load_raw_tables, write_tables
 
 RAW_TABLES = ["airlines", "airports", "flights"]
 
@@ -47,8 +47,7 @@ def run_pipeline(spark: SparkSession, airlines_path: str, airports_path: str, fl
         # stored columnar copy, with column pruning and pushed-down filters.
         airlines, airports, flights = (target.read(spark, name) for name in RAW_TABLES)
     reports = published_reports(flights, airlines, airports)
-    for name, report in reports.items():
-        publish_report(target, report, name)
+    write_tables(target, reports)
     return stored_row_counts(spark, target, RAW_TABLES + list(reports))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,22 @@ class Target:
         return reader.load(f"{self.location.rstrip('/')}/{name}")
 
 
+def write_tables(target: Target, tables: dict[str, DataFrame], parallel: int = 4) -> None:
+    """Write independent tables to the target as concurrent Spark jobs.
+
+    Each write is its own job; submitting them from a few threads lets the
+    scheduler run them side by side instead of one after another. The first
+    failure is raised after the others finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        futures = [pool.submit(target.write, df, name) for name, df in tables.items()]
+        for future in futures:
+            future.result()
+
+
 def load_raw_tables(target: Target, tables: dict[str, DataFrame]) -> None:
     """Copy each input unchanged to the target under its name, replacing earlier contents."""
-    for name, df in tables.items():
-        target.write(df, name)
+    write_tables(target, tables)
 
 
 def publish_report(target: Target, report: DataFrame, name: str) -> None:
