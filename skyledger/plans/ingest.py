@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.picks import first_per_group
 from skyledger.schema import FLIGHT_COLUMN_NAMES
-from skyledger.session import checkpoint_root, new_work_folder
+from skyledger.session import new_work_folder
 from skyledger.sources.delivery import good_rows, parse_lines, quarantined_lines
 from skyledger.sources.tables import FlightTables
 
@@ -33,11 +33,14 @@ def ingest_delivered_lines(flight_files: DataFrame, flights_path: str, quarantin
                            ) -> tuple[DataFrame, DataFrame]:
     """Append good rows to the flights table and bad lines to the quarantine table.
 
-    The parse runs once: it is checkpointed (to the session's shared
-    checkpoint folder) and both writes read the checkpoint.
+    The parse runs once: its result is staged as a Parquet table in a fresh
+    folder under the session's shared checkpoint root, and both appends read
+    that staged table.
     """
-    checkpoint_root(flight_files.sparkSession)
-    parsed = parse_lines(flight_files).checkpoint()
+    spark = flight_files.sparkSession
+    staging = new_work_folder(spark, "parsed_lines")
+    parse_lines(flight_files).write.parquet(staging)
+    parsed = spark.read.parquet(staging)
     good_rows(parsed).select(*FLIGHT_COLUMN_NAMES).write.mode("append").parquet(flights_path)
     quarantined_lines(parsed).write.mode("append").parquet(quarantine_path)
     return good_rows(parsed), quarantined_lines(parsed)
