@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
-OTHER_BLANKS = "\t\n\x0b\x0c\r"
+BLANKS = r" \t\n\x0B\f\r"
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -25,8 +25,8 @@ BOILERPLATE = (r"(?i)\b(all rights reserved|terms of (use|service)|privacy polic
                r"subscribe to our|share on (facebook|twitter)|skip to (main )?content)\b")
 
 
-def _count_of(line: Column, characters: str) -> Column:
-    return F.length(line) - F.length(F.translate(line, characters, ""))
+def _count_of(text: Column, characters: str) -> Column:
+    return F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", ""))
 
 
 def failing_line(line: Column) -> Column:
@@ -39,9 +39,9 @@ def failing_line(line: Column) -> Column:
     navigation = (bars >= 3) & (bars * 4 >= gaps)
     marks = _count_of(line, "#*$%&<>")
     decoration = (marks >= 6) & (marks >= gaps)
-    shouting = (gaps >= 3) & (F.upper(line) == line) & (F.lower(line) != line)
+    shouting = (gaps >= 3) & ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}")
     boilerplate = (F.length(line) < 200) & line.rlike(BOILERPLATE)
-    unpunctuated = (gaps >= 12) & (_count_of(line, ".,;:!?…。！？") == 0)
+    unpunctuated = (gaps >= 12) & ~line.rlike("[.,;:!?…。！？]")
     return navigation | decoration | shouting | boilerplate | unpunctuated
 
 
@@ -55,13 +55,10 @@ def line_quality(documents: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) -
     it fails the base rules and is not kept. Repeated rows are judged alike.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    spaced = F.translate(text, OTHER_BLANKS, " " * len(OTHER_BLANKS))
     df = (documents
-          .withColumn("_spaced", spaced)
-          .withColumn("_words", F.array_remove(F.split("_spaced", " "), ""))
+          .withColumn("_words", F.array_remove(F.split(text, f"[{BLANKS}]+"), ""))
           .withColumn("_lines", F.split(text, "\n"))
-          .withColumn("_worded", F.filter("_lines", lambda x: F.length(
-              F.trim(F.translate(x, OTHER_BLANKS, " " * len(OTHER_BLANKS)))) > 0)))
+          .withColumn("_worded", F.filter("_lines", lambda x: x.rlike(f"[^{BLANKS}]"))))
     words = F.col("_words")
     # Windows of three words by hash; positions are only sorted where a window repeats.
     df = df.withColumn("_windows", F.when(F.size(words) < 3, F.array().cast("array<bigint>"))
@@ -83,7 +80,7 @@ def line_quality(documents: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) -
         F.lit(0).cast("bigint"), lambda total, x: total + x)
     df = (df
           .withColumn("n_words", F.size(words).cast("long"))
-          .withColumn("word_chars", F.length(F.replace("_spaced", F.lit(" "), F.lit(""))).cast("long"))
+          .withColumn("word_chars", _count_of(text, f"^{BLANKS}").cast("long"))
           .withColumn("n_symbols", _count_of(text, SYMBOLS).cast("long"))
           .withColumn("n_dup_lines", (F.size("_worded") - F.size(F.array_distinct("_worded"))).cast("long"))
           .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long")))
@@ -93,7 +90,7 @@ def line_quality(documents: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) -
     return (df.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed")
                         & (F.length("clean_text") >= min_kept_share * F.length(text)))
-            .drop("_spaced", "_words", "_lines", "_worded", "_windows", "_sorted", "_starts"))
+            .drop("_words", "_lines", "_worded", "_windows", "_sorted", "_starts"))
 
 
 def run_line_quality(spark: SparkSession, folder: str) -> DataFrame:
