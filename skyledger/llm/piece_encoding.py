@@ -23,6 +23,7 @@ from skyledger.sources.tables import read_table
 
 MARKER = "▁"
 CACHED_WORDS = 200_000
+TEXTS_AT_ONCE = 200
 UNKNOWN_PENALTY = 10.0
 _WORD = re.compile(" *[^ ]+| +")
 
@@ -179,7 +180,9 @@ def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            ids = shared.value.encode_batch([t or "" for t in texts])
+            whole = [t or "" for t in texts]
+            ids = [i for at in range(0, len(whole), TEXTS_AT_ONCE)
+                   for i in shared.value.encode_batch(whole[at:at + TEXTS_AT_ONCE])]
             yield pd.Series([None if t is None else i for t, i in zip(texts, ids)], dtype=object)
 
     return documents.withColumn("piece_ids", encode("text"))
