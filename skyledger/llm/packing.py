@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ DOCUMENTS_PER_SHARD = 2000
 # BM25 constants, and how many of a seed's terms (those of highest weight) ask for neighbours.
 K1, B, QUERY_TERMS = 1.2, 0.75, 16
 NEIGHBOURS = 24
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 
 
 class WordTokenizer:
@@ -60,10 +61,16 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, so that later tasks find its words known."""
+    return WordTokenizer(path)
+
+
 def token_ids(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` (16-bit, with the end id) of every whole text; null counts as empty."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, end = WordTokenizer(tokenizer_path), np.array([END_ID], "<u2").tobytes()
+        tokenizer, end = _tokenizer(tokenizer_path), np.array([END_ID], "<u2").tobytes()
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
             ids = [i + end for at in range(0, len(texts), 500) for i in tokenizer.encode(texts[at:at + 500])]
