@@ -9,6 +9,7 @@ decoding restores every text exactly.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from skyledger.sources.tables import read_table
 
 MARKER = "▁"
-CACHED_WORDS = 200_000
-TEXTS_AT_ONCE = 200
+CACHED_WORDS = 400_000
+TEXTS_AT_ONCE = 1000
 UNKNOWN_PENALTY = 10.0
 _WORD = re.compile(" *[^ ]+| +")
 
@@ -200,19 +201,32 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumn("decoded", decode("piece_ids"))
 
 
-def run_piece_encoding(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+def encoding_summary(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Piece count and checksum of each document, and whether decoding gives its text back.
 
-    ``model_path`` defaults to the 32k model in the folder named by ``TOKENIZER_DIR``.
+    Encoding and decoding share one pass, so the ids never leave the task.
     """
-    import os
-    model = PieceModel.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[at:at + TEXTS_AT_ONCE]
+                texts = [t or "" for t in part["text"]]
+                ids = shared.value.encode_batch(texts)
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].to_numpy(), "n_pieces": [len(i) for i in ids],
+                    "ids_crc32": [zlib.crc32(i.astype("<u4").tobytes()) for i in ids],
+                    "restored": [shared.value.decode(i) == t for i, t in zip(ids, texts)]})
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        summarize, "doc_id long, n_pieces long, ids_crc32 long, restored boolean")
 
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: 0 if x is None else zlib.crc32(np.asarray(x, "<u4").tobytes()))
 
-    encoded = encode_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), model)
-    return decode_pieces(encoded, model).select(
-        "doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
-        checksum("piece_ids").alias("ids_crc32"), F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+def run_piece_encoding(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """The encoding of each document in figures.
+
+    ``model_path`` defaults to the 32k model in the folder named by ``TOKENIZER_DIR``.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encoding_summary(read_table(spark, folder, "documents"), PieceModel.load(path))
