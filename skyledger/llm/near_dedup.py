@@ -8,7 +8,7 @@ lists of common values are skipped. Proposed pairs count all their collisions,
 and those above the threshold are confirmed on the full shingle sets.
 
 Large groups of copies would propose the square of their size. So each list
-first compares its members with a few pivots; after that only members of lists
+first compares its members with a few pivots, the most typical member among them; after that only members of lists
 that still hold several groups are compared with each other.
 """
 
@@ -110,8 +110,9 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
     prefix = (postings.join(shared, ["coordinate", "value"]).groupBy("rep")
               .agg(F.sort_array(F.collect_list(F.struct("holders", "coordinate", "value"))).alias("own"))
               .where(F.size("own") >= MIN_MATCHES)
-              .select("rep", F.explode(F.slice("own", F.lit(1), F.size("own") - MIN_MATCHES + 1)).alias("at"))
-              .select("rep", "at.coordinate", "at.value").checkpoint())
+              .withColumn("common", F.aggregate("own", F.lit(0).cast("long"), lambda n, x: n + x["holders"]))
+              .select("rep", "common", F.explode(F.slice("own", F.lit(1), F.size("own") - MIN_MATCHES + 1)).alias("at"))
+              .select("rep", "common", "at.coordinate", "at.value").checkpoint())
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -122,8 +123,10 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
             .mapInPandas(hashed, "rep long, shingles binary").checkpoint())
 
     by = ["coordinate", "value"]
-    pivots = prefix.groupBy(*by).agg(*(F.min(F.struct(F.xxhash64("rep", F.lit(i)), "rep"))["rep"].alias(f"p{i}")
-                                       for i in range(PIVOTS)))
+    # The member with the most common values is closest to what a group's copies were made from.
+    pivots = prefix.groupBy(*by).agg(F.max(F.struct("common", "rep"))["rep"].alias("p0"),
+                                     *(F.min(F.struct(F.xxhash64("rep", F.lit(i)), "rep"))["rep"].alias(f"p{i}")
+                                       for i in range(1, PIVOTS)))
     stars = (prefix.join(pivots, by).select("rep", F.explode(F.array(*(f"p{i}" for i in range(PIVOTS)))).alias("p"))
              .where("rep <> p").select(F.least("rep", "p").alias("a"), F.greatest("rep", "p").alias("b")).distinct())
     links = _confirmed(stars, classes, sets).checkpoint()
