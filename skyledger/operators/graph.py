@@ -12,14 +12,13 @@ loop runs on the driver but only ever brings back one number per iteration
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import checkpoint_root
 
-MAX_ITERATIONS = 10_000
-
-
 def _materialize(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -36,7 +35,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = _materialize(both)
     labels = _materialize(vertices.select("id", F.col("id").alias("component")))
-    for _ in range(MAX_ITERATIONS):
+    while True:
         offered = (both.join(labels, both["src"] == labels["id"])
                    .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("_offer")))
         updated = (labels.join(offered, "id", "left")
@@ -60,7 +59,7 @@ def hop_distances(source: DataFrame, edges: DataFrame) -> DataFrame:
     edges = _materialize(edges.select("src", "dst").distinct())
     reached = _materialize(source.select("id", F.lit(0).alias("hops")))
     frontier = reached
-    for depth in range(1, MAX_ITERATIONS):
+    for depth in count(1):
         nxt = (frontier.join(edges, frontier["id"] == edges["src"])
                .select(F.col("dst").alias("id")).distinct()
                .join(reached, "id", "left_anti"))
@@ -83,7 +82,7 @@ def shortest_paths(source: DataFrame, edges: DataFrame) -> DataFrame:
     edges = _materialize(edges.groupBy("src", "dst").agg(F.min("weight").alias("weight")))
     best = _materialize(source.select("id", F.struct(F.lit(0).cast("long").alias("miles"),
                                                      F.lit(0).alias("legs")).alias("d")))
-    for _ in range(MAX_ITERATIONS):
+    while True:
         offers = (best.join(edges, best["id"] == edges["src"])
                   .select(F.col("dst").alias("id"),
                           F.struct((F.col("d.miles") + F.col("weight")).cast("long").alias("miles"),
@@ -108,7 +107,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
     Vertices are the edge ends; rank leaving a vertex splits by edge weight,
     and vertices without out-weight spread their rank evenly over all
     vertices. Iterates from the uniform vector until the largest change is
-    below ``tolerance``. The dangling mass and the change are two numbers
+    below ``tolerance``, and raises if that takes over ``max_iterations``. The dangling mass and the change are two numbers
     per iteration brought to the driver.
     """
     spark = edges.sparkSession
@@ -138,4 +137,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
         ranks = nxt.drop("_old")
         if delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iterations} iterations")
     return ranks.select("id", "rank")

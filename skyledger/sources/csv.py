@@ -22,10 +22,10 @@ def csv_scan_file(spark: SparkSession, prefix: str, name: str, infer_schema: boo
 
 
 def csv_scan_path(spark: SparkSession, path: str, infer_schema: bool = True) -> DataFrame:
-    """Read a headed CSV file, folder or glob; an empty field is null."""
+    """Read a headed CSV file, folder or glob; an empty field is null, a doubled quote is one quote."""
     return (spark.read.option("header", True).option("inferSchema", infer_schema)
             .option("enforceSchema", False).option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).csv(path))
+            .option("ignoreTrailingWhiteSpace", False).option("escape", '"').csv(path))
 
 
 def with_flight_types(raw: DataFrame, required: list[str] | None = None) -> DataFrame:

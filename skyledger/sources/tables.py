@@ -59,7 +59,8 @@ def table_stream_path(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """Read table ``name`` of ``folder`` as a stream, files in arrival order."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+def read_table_stream(spark: SparkSession, folder: str, name: str, schema,
+                      files_per_batch: int = 1000) -> DataFrame:
+    """Read table ``name`` of ``folder`` as a stream, up to ``files_per_batch`` files at a time."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(table_stream_path(spark, folder, name)))

@@ -22,7 +22,6 @@ from skyledger.sources.tables import read_table_stream
 from skyledger.streaming.sinks import append_to_files, await_completion, read_latest, update_log
 
 WINDOW = "1 hour"
-WATERMARK = "2 hours"
 
 
 def status_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,14 +43,18 @@ def late_events(stream: DataFrame) -> DataFrame:
 
 
 def _timely(stream: DataFrame) -> DataFrame:
-    """Events that are not late, with the watermark that closes their hour windows."""
-    return stream.where(~is_late()).withWatermark("EVENT_TIME", WATERMARK)
+    """Events that are not late.
+
+    An event's own two times decide, not a watermark: files can arrive in any
+    order, and an on-time event in a later file still corrects its hour.
+    """
+    return stream.where(~is_late())
 
 
 def departure_delay_windows(stream: DataFrame) -> DataFrame:
     """Per origin and UTC hour: distinct DEPARTED events and their mean delay."""
     departed = (_timely(stream).where(normalized_status() == "DEPARTED")
-                .dropDuplicates(["EVENT_ID", "EVENT_TIME"]))
+                .dropDuplicates(["EVENT_ID"]))
     agg = (departed.groupBy("ORIGIN_AIRPORT", F.window("EVENT_TIME", WINDOW).alias("w"))
            .agg(F.count(F.lit(1)).alias("departures"), F.avg("DELAY_MINUTES").alias("avg_delay")))
     return agg.select("ORIGIN_AIRPORT", F.col("w.start").alias("window_start"), "departures",

@@ -43,8 +43,9 @@ def _split_feed(source_folder: str, target_folder: str, parts: int, only: range)
 
 @pytest.mark.parametrize("name,run,sql", [c for c in CASES if c[0] in
                                           {"status_event_dedup", "flight_current_status",
-                                           "late_event_quarantine"}],
-                         ids=["dedup", "current", "late"])
+                                           "late_event_quarantine",
+                                           "windowed_departure_delays"}],
+                         ids=lambda x: x if isinstance(x, str) and " " not in x else "")
 def test_status_stream_in_batches_and_restart(spark, scratch_dir, name, run, sql):
     source = data_dir("odd")
     feed_folder = os.path.join(scratch_dir, "feed")
