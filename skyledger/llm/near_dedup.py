@@ -8,8 +8,10 @@ lists of common values are skipped. Proposed pairs count all their collisions,
 and those above the threshold are confirmed on the full shingle sets.
 
 Large groups of copies would propose the square of their size. So each list
-first compares its members with a few pivots, the most typical member among them; after that only members of lists
-that still hold several groups are compared with each other.
+first compares its members with a few pivots, the most typical member among
+them. Lists that still hold several groups are then cut into blocks of bounded
+size, and each pair of blocks is compared inside one task. A task returns only
+confirmed links, at most one from a document to each group.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ SIMILAR_PERCENT = 75
 # At a similarity of 0.75, fewer than 9 of 24 coordinates agree about once in 40,000 pairs.
 COORDINATES, MIN_MATCHES = 24, 9
 PIVOTS = 3
+BLOCK_SHINGLES = 50_000
 
 _MIX = np.random.default_rng(7).integers(1, 2**63, (COORDINATES + SHINGLE_WORDS, 2)).astype(np.uint64) | np.uint64(1)
 
@@ -92,6 +95,67 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFra
     return pairs.mapInPandas(compare, "a long, b long")
 
 
+def block_links(left: dict[str, np.ndarray], right: dict[str, np.ndarray], coordinate: int) -> list[tuple[int, int]]:
+    """Links between members of two blocks of the list of ``coordinate`` that are in different groups.
+
+    A block holds ``reps``, ``parts`` (groups), ``posted`` (the coordinates of each member's
+    prefix, as bits), ``signatures`` and ``sets``. Two members can meet in several lists; only
+    the one of the lowest coordinate compares them.
+    """
+    both_posted = left["posted"][:, None] & right["posted"]
+    collisions = np.zeros(both_posted.shape, np.int8)
+    wanted = left["parts"][:, None] != right["parts"]
+    for c in range(COORDINATES):
+        same = left["signatures"][:, c, None] == right["signatures"][:, c]
+        collisions += same
+        if c < coordinate:
+            wanted &= ~(same & (both_posted >> c & 1).astype(bool))
+    sizes, others = (np.array([len(s) for s in side["sets"]]) for side in (left, right))
+    wanted &= (collisions >= MIN_MATCHES) & (100 * np.minimum(sizes[:, None], others)
+                                             >= SIMILAR_PERCENT * np.maximum(sizes[:, None], others))
+    links = []
+    for i in np.flatnonzero(wanted.any(axis=1)):
+        own, near = left["sets"][i], np.flatnonzero(wanted[i])
+        values = np.concatenate([right["sets"][j] for j in near])
+        found = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+        shared = np.add.reduceat(found, np.cumsum(others[near]) - others[near], dtype=np.int64)
+        near = near[100 * shared >= SIMILAR_PERCENT * (len(own) + others[near] - shared)]
+        _, first = np.unique(right["parts"][near], return_index=True)
+        links += [(int(left["reps"][i]), int(right["reps"][j])) for j in near[first]]
+    return links
+
+
+def _links_between_groups(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between the groups that share a list, from pairs of its blocks."""
+    by = ["coordinate", "value"]
+    mixed = (labelled.groupBy(*by).agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                       F.sum("n_shingles").alias("total")).where("low < high")
+             .select(*by, F.ceil(F.col("total") / BLOCK_SHINGLES).alias("blocks")))
+    member = F.struct("rep", "part", "posted", "signature", "shingles")
+    blocks = (labelled.join(mixed, by).join(sets, "rep")
+              .groupBy(*by, F.pmod(F.xxhash64("rep"), "blocks").alias("block"))
+              .agg(F.collect_list(member).alias("members"))
+              .select(*by, "block", *(F.col(f"members.{name}").alias(name) for name in ("rep", "part", "posted")),
+                      F.flatten("members.signature").alias("signature"), F.col("members.shingles").alias("shingles"))
+              .checkpoint())
+    columns = ("rep", "part", "posted", "signature", "shingles")
+    pairs = (blocks.alias("x").join(blocks.alias("y"), by).where("x.block <= y.block")
+             .select("coordinate", *(F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in "xy" for name in columns)))
+
+    def side(row: tuple, name: str) -> dict[str, np.ndarray]:
+        get = {c: getattr(row, f"{name}_{c}") for c in columns}
+        return {"reps": np.asarray(get["rep"]), "parts": np.asarray(get["part"]), "posted": np.asarray(get["posted"]),
+                "signatures": np.asarray(get["signature"]).reshape(-1, COORDINATES),
+                "sets": [np.frombuffer(s, np.uint64) for s in get["shingles"]]}
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            links = [link for row in batch.itertuples() for link in block_links(side(row, "x"), side(row, "y"), row.coordinate)]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return pairs.mapInPandas(compare, "a long, b long")
+
+
 def link_near_duplicates(documents: DataFrame) -> DataFrame:
     """Groups of documents whose shingle sets overlap by 75 % or more, directly or in a chain.
 
@@ -105,22 +169,26 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
     classes = (rows.where("n_shingles > 0").groupBy("set_key")
                .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature"),
                     F.first("n_shingles").alias("n_shingles")))
-    postings = classes.select("rep", F.posexplode("signature").alias("coordinate", "value"))
+    postings = classes.select("rep", "n_shingles", F.posexplode("signature").alias("coordinate", "value"))
     shared = postings.groupBy("coordinate", "value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    prefix = (postings.join(shared, ["coordinate", "value"]).groupBy("rep")
+    prefix = (postings.join(shared, ["coordinate", "value"]).groupBy("rep", "n_shingles")
               .agg(F.sort_array(F.collect_list(F.struct("holders", "coordinate", "value"))).alias("own"))
               .where(F.size("own") >= MIN_MATCHES)
               .withColumn("common", F.aggregate("own", F.lit(0).cast("long"), lambda n, x: n + x["holders"]))
-              .select("rep", "common", F.explode(F.slice("own", F.lit(1), F.size("own") - MIN_MATCHES + 1)).alias("at"))
-              .select("rep", "common", "at.coordinate", "at.value").checkpoint())
+              .withColumn("own", F.slice("own", F.lit(1), F.size("own") - MIN_MATCHES + 1))
+              .withColumn("posted", F.expr("aggregate(own, 0, (bits, x) -> bits | shiftleft(1, x.coordinate))"))
+              .select("rep", "n_shingles", "common", "posted", F.explode("own").alias("at"))
+              .select("rep", "n_shingles", "common", "posted", "at.coordinate", "at.value").checkpoint())
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"rep": batch["doc_id"], "shingles": [shingles(t).tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"rep": batch["doc_id"], "signature": batch["signature"],
+                                "shingles": [shingles(t).tobytes() for t in batch["text"]]})
 
-    related = prefix.select(F.col("rep").alias("doc_id")).distinct()
-    sets = (documents.select(F.col("doc_id").cast("long"), "text").join(related, "doc_id", "left_semi")
-            .mapInPandas(hashed, "rep long, shingles binary").checkpoint())
+    related = (classes.join(prefix.select("rep").distinct(), "rep", "left_semi")
+               .select(F.col("rep").alias("doc_id"), "signature"))
+    sets = (documents.select(F.col("doc_id").cast("long"), "text").join(related, "doc_id")
+            .mapInPandas(hashed, "rep long, signature array<int>, shingles binary").checkpoint())
 
     by = ["coordinate", "value"]
     # The member with the most common values is closest to what a group's copies were made from.
@@ -133,13 +201,8 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
 
     groups = smallest_reachable(links)
     labelled = (prefix.join(groups.withColumnRenamed("id", "rep"), "rep", "left")
-                .select(*by, "rep", F.coalesce("component", "rep").alias("part")))
-    mixed = labelled.groupBy(*by).agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    open_lists = labelled.join(mixed.select(*by), by, "left_semi").checkpoint()
-    rest = (open_lists.alias("x").join(open_lists.alias("y"), by)
-            .where("x.rep < y.rep AND x.part <> y.part")
-            .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
-    links = links.unionByName(_confirmed(rest, classes, sets).checkpoint())
+                .select(*by, "rep", "n_shingles", "posted", F.coalesce("component", "rep").alias("part")))
+    links = links.unionByName(_links_between_groups(labelled, sets).checkpoint())
     groups = smallest_reachable(links)
     named = (classes.select("set_key", "rep").join(groups.withColumnRenamed("id", "rep"), "rep", "left")
              .select("set_key", F.coalesce("component", "rep").alias("_part")))
