@@ -16,7 +16,7 @@ confirmed links, at most one from a document to each group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,7 +33,8 @@ SIMILAR_PERCENT = 75
 # At a similarity of 0.75, fewer than 9 of 24 coordinates agree about once in 40,000 pairs.
 COORDINATES, MIN_MATCHES = 24, 9
 PIVOTS = 3
-BLOCK_SHINGLES = 50_000
+# Blocks hold about so many shingles; each member counts as some more, for its signature.
+BLOCK_SHINGLES, MEMBER_COST = 50_000, 50
 
 _MIX = np.random.default_rng(7).integers(1, 2**63, (COORDINATES + SHINGLE_WORDS, 2)).astype(np.uint64) | np.uint64(1)
 
@@ -95,65 +96,83 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFra
     return pairs.mapInPandas(compare, "a long, b long")
 
 
-def block_links(left: dict[str, np.ndarray], right: dict[str, np.ndarray], coordinate: int) -> list[tuple[int, int]]:
-    """Links between members of two blocks of the list of ``coordinate`` that are in different groups.
+def candidates(left: dict[str, np.ndarray], right: dict[str, np.ndarray], coordinate: int) -> np.ndarray:
+    """Which members of two blocks of the list of ``coordinate`` may be similar but are in different groups.
 
-    A block holds ``reps``, ``parts`` (groups), ``posted`` (the coordinates of each member's
-    prefix, as bits), ``signatures`` and ``sets``. Two members can meet in several lists; only
-    the one of the lowest coordinate compares them.
+    A block holds ``part`` (groups), ``n_shingles``, ``signature`` and ``posted`` (the coordinates
+    of each member's prefix, as bits). Two members can meet in several lists; only the one of the
+    lowest coordinate counts them.
     """
     both_posted = left["posted"][:, None] & right["posted"]
     collisions = np.zeros(both_posted.shape, np.int8)
-    wanted = left["parts"][:, None] != right["parts"]
+    sizes = left["n_shingles"][:, None]
+    wanted = (left["part"][:, None] != right["part"]) & (
+        100 * np.minimum(sizes, right["n_shingles"]) >= SIMILAR_PERCENT * np.maximum(sizes, right["n_shingles"]))
     for c in range(COORDINATES):
-        same = left["signatures"][:, c, None] == right["signatures"][:, c]
+        same = left["signature"][:, c, None] == right["signature"][:, c]
         collisions += same
         if c < coordinate:
             wanted &= ~(same & (both_posted >> c & 1).astype(bool))
-    sizes, others = (np.array([len(s) for s in side["sets"]]) for side in (left, right))
-    wanted &= (collisions >= MIN_MATCHES) & (100 * np.minimum(sizes[:, None], others)
-                                             >= SIMILAR_PERCENT * np.maximum(sizes[:, None], others))
-    links = []
+    return wanted & (collisions >= MIN_MATCHES)
+
+
+def block_links(left: dict[str, np.ndarray], right: dict[str, np.ndarray], coordinate: int) -> list[tuple[int, int]]:
+    """Confirmed links between the ``candidates`` of two blocks, at most one from a document to each group."""
+    wanted, links = candidates(left, right, coordinate), []
     for i in np.flatnonzero(wanted.any(axis=1)):
-        own, near = left["sets"][i], np.flatnonzero(wanted[i])
-        values = np.concatenate([right["sets"][j] for j in near])
+        own, near = np.frombuffer(left["shingles"][i], np.uint64), np.flatnonzero(wanted[i])
+        sizes = right["n_shingles"][near]
+        values = np.frombuffer(b"".join(right["shingles"][j] for j in near), np.uint64)
         found = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
-        shared = np.add.reduceat(found, np.cumsum(others[near]) - others[near], dtype=np.int64)
-        near = near[100 * shared >= SIMILAR_PERCENT * (len(own) + others[near] - shared)]
-        _, first = np.unique(right["parts"][near], return_index=True)
-        links += [(int(left["reps"][i]), int(right["reps"][j])) for j in near[first]]
+        shared = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+        near = near[100 * shared >= SIMILAR_PERCENT * (len(own) + sizes - shared)]
+        _, first = np.unique(right["part"][near], return_index=True)
+        links += [(int(left["rep"][i]), int(right["rep"][j])) for j in near[first]]
     return links
 
 
-def _links_between_groups(labelled: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between the groups that share a list, from pairs of its blocks."""
+def _compare_blocks(members: DataFrame, compare: Callable, columns: list[str], schema: str) -> DataFrame:
+    """What ``compare(left, right, row)`` returns for each pair of blocks of each list that holds several groups."""
     by = ["coordinate", "value"]
-    mixed = (labelled.groupBy(*by).agg(F.min("part").alias("low"), F.max("part").alias("high"),
-                                       F.sum("n_shingles").alias("total")).where("low < high")
+    mixed = (members.groupBy(*by).agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                      F.sum(F.col("n_shingles") + MEMBER_COST).alias("total")).where("low < high")
              .select(*by, F.ceil(F.col("total") / BLOCK_SHINGLES).alias("blocks")))
-    member = F.struct("rep", "part", "posted", "signature", "shingles")
-    blocks = (labelled.join(mixed, by).join(sets, "rep")
-              .groupBy(*by, F.pmod(F.xxhash64("rep"), "blocks").alias("block"))
-              .agg(F.collect_list(member).alias("members"))
-              .select(*by, "block", *(F.col(f"members.{name}").alias(name) for name in ("rep", "part", "posted")),
-                      F.flatten("members.signature").alias("signature"), F.col("members.shingles").alias("shingles"))
-              .checkpoint())
-    columns = ("rep", "part", "posted", "signature", "shingles")
+    blocks = (members.join(mixed, by).groupBy(*by, F.pmod(F.xxhash64("rep"), "blocks").alias("block"))
+              .agg(F.collect_list(F.struct(*columns)).alias("members"))
+              .select(*by, "block", *(F.col(f"members.{name}").alias(name) for name in columns))
+              .withColumn("signature", F.flatten("signature")))
     pairs = (blocks.alias("x").join(blocks.alias("y"), by).where("x.block <= y.block")
-             .select("coordinate", *(F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in "xy" for name in columns)))
+             .select(*by, *(F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in "xy" for name in columns)))
 
     def side(row: tuple, name: str) -> dict[str, np.ndarray]:
-        get = {c: getattr(row, f"{name}_{c}") for c in columns}
-        return {"reps": np.asarray(get["rep"]), "parts": np.asarray(get["part"]), "posted": np.asarray(get["posted"]),
-                "signatures": np.asarray(get["signature"]).reshape(-1, COORDINATES),
-                "sets": [np.frombuffer(s, np.uint64) for s in get["shingles"]]}
+        found = {c: np.asarray(getattr(row, f"{name}_{c}")) for c in columns}
+        return found | {"signature": found["signature"].reshape(-1, COORDINATES)}
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = [column.split()[0] for column in schema.split(", ")]
         for batch in batches:
-            links = [link for row in batch.itertuples() for link in block_links(side(row, "x"), side(row, "y"), row.coordinate)]
-            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+            rows = [r for row in batch.itertuples() for r in compare(side(row, "x"), side(row, "y"), row)]
+            yield pd.DataFrame(rows, columns=names, dtype="int64")
 
-    return pairs.mapInPandas(compare, "a long, b long")
+    return pairs.mapInPandas(compare_all, schema)
+
+
+def _links_between_groups(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between the groups that share a list.
+
+    Signatures are compared first, so shingle sets travel only to lists where they are needed.
+    """
+    def needed(left: dict, right: dict, row: tuple) -> list[tuple[int, int, int]]:
+        wanted = candidates(left, right, row.coordinate)
+        reps = {*left["rep"][wanted.any(axis=1)].tolist(), *right["rep"][wanted.any(axis=0)].tolist()}
+        return [(row.coordinate, row.value, rep) for rep in reps]
+
+    columns = ["rep", "part", "n_shingles", "posted", "signature"]
+    near = _compare_blocks(labelled.join(sets.select("rep", "signature"), "rep"), needed, columns,
+                           "coordinate int, value int, rep long").distinct().checkpoint()
+    return _compare_blocks(labelled.join(near, ["coordinate", "value", "rep"], "left_semi").join(sets, "rep"),
+                           lambda left, right, row: block_links(left, right, row.coordinate),
+                           [*columns, "shingles"], "a long, b long")
 
 
 def link_near_duplicates(documents: DataFrame) -> DataFrame:
