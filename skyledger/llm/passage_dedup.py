@@ -2,11 +2,10 @@
 
 A rolling hash triggers phrase boundaries by content, so repeated passages fall
 into the same phrases wherever they stand. Every 100-byte string belongs to one
-trigger: the smallest hash inside it. Phrases whose trigger occurs once cannot
-hold a repeat and are left out early. The distinct remaining phrases form the
-dictionary; sorting its suffixes to a depth of 100 bytes finds the strings that
-phrases share, and the parse (which document holds which phrase first) says
-which occurrence stays.
+trigger: the smallest hash inside it. The parse says which document holds a
+phrase first; later copies go whole. Distinct phrases with the same trigger can
+still share strings. They form the dictionary, whose suffixes are sorted to a
+depth of 100 bytes to find the strings that an earlier phrase holds.
 """
 
 from __future__ import annotations
@@ -16,65 +15,106 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.session import checkpoint_root
+from skyledger.session import new_work_folder
 from skyledger.sources.tables import read_table
 
 LENGTH = 100
 TRIGGER = 24  # bytes under the rolling hash
+BLOCK = 1 << 15  # string starts parsed at a time
+PHRASES_PER_FRAME = 200_000
 PHRASES_PER_SHARD = 10_000
 
 _PRIMES = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xBF58476D1CE4E5B9)]
+_PLACE = np.uint64(0xFFFF)
 
 
-def phrases(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Trigger hash, trigger position, and first and last string start of each phrase."""
-    if len(data) < LENGTH:
-        return (np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3)
+def _block_phrases(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     words = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
     n = len(data) - TRIGGER + 1
-    rolled = sum(words[8 * i:8 * i + n] * _PRIMES[i] for i in range(3))
+    rolled = words[:n] * _PRIMES[0] + words[8:8 + n] * _PRIMES[1] + words[16:16 + n] * _PRIMES[2]
     rolled = (rolled ^ rolled >> np.uint64(32)) * _PRIMES[3]
-    lowest, size, span = np.arange(n), 1, LENGTH - TRIGGER + 1
-
-    def lower(left, right):
-        return np.where(rolled[right] < rolled[left], right, left)
-
+    # The low bits hold the place, so a minimum also says where it is, the first of equal ones.
+    lowest, size, span = rolled & ~_PLACE | np.arange(n, dtype=np.uint64), 1, LENGTH - TRIGGER + 1
     while 2 * size <= span:
-        lowest, size = lower(lowest[:-size], lowest[size:]), 2 * size
+        lowest, size = np.minimum(lowest[:-size], lowest[size:]), 2 * size
     strings = len(data) - LENGTH + 1
-    lowest = lower(lowest[:strings], lowest[span - size:span - size + strings])
-    first = np.flatnonzero(np.diff(lowest, prepend=-1))
-    return rolled[lowest[first]], lowest[first], first, np.append(first[1:], strings) - 1
+    at = (np.minimum(lowest[:strings], lowest[span - size:span - size + strings]) & _PLACE).astype(np.int64)
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    return rolled[at[first]].view(np.int64), at[first], first, np.diff(first, append=strings)
+
+
+def phrases(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Trigger, content hash, trigger position, first string start and number of strings of each phrase."""
+    for start in range(0, len(data) - LENGTH + 1, BLOCK):
+        block = data[start:start + BLOCK + LENGTH - 1]
+        trigger, at, first, strings = _block_phrases(block)
+        content = [xxhash.xxh3_64_intdigest(block[f:f + n], lead) for f, n, lead in
+                   zip(first.tolist(), (strings + LENGTH - 1).tolist(), (at - first).tolist())]
+        yield trigger, np.array(content, np.uint64).view(np.int64), at + start, first + start, strings
+
 
+def _parse(texts: DataFrame, once: bool) -> DataFrame:
+    """The phrases of all texts; with ``once``, equal ones of a frame are counted in the first one's row."""
+    names = ["trigger", "phrase", "at", "first", "strings", "doc_id"]
+
+    def frame(found: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
+        if once:
+            out = out.sort_values(["trigger", "phrase", "doc_id", "at"], ignore_index=True)
+            new = ~out.duplicated(["trigger", "phrase"]).to_numpy()
+            out = out[new].assign(n=np.diff(np.flatnonzero(new), append=len(out)))
+        return out
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, held = [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                for part in phrases(text.encode()):
+                    found.append((*part, np.full(len(part[0]), doc_id)))
+                    held += len(part[0])
+                    if held >= PHRASES_PER_FRAME:
+                        yield frame(found)
+                        found, held = [], 0
+        if found:
+            yield frame(found)
 
-def _rank(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.unique(left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64), return_inverse=True)[1]
+    return texts.mapInPandas(parse, "trigger long, phrase long, at long, first long, strings int, doc_id long"
+                             + ", n long" * once)
 
 
-def repeated_spans(bodies: list[bytes], order: np.ndarray) -> list[list[tuple[int, int]]]:
-    """For each phrase, the byte spans whose strings also lie in a phrase of lower ``order``."""
+def repeated_spans(bodies: list[bytes]) -> list[list[dict[str, int]]]:
+    """For each phrase, the byte spans whose strings also lie in a phrase before it in the list."""
     lengths = np.array([len(b) for b in bodies])
-    text = b"".join(bodies) + bytes(2 * LENGTH)
-    ranks = np.unique(np.ndarray((len(text) - 7,), ">u8", text, strides=(1,)), return_inverse=True)[1]
-    for step in (8, 16, 32, LENGTH - 64):  # suffixes in order to 16, 32, 64 and then 100 bytes
-        ranks = _rank(ranks[:-step], ranks[step:])
     counts = lengths - LENGTH + 1
     phrase = np.repeat(np.arange(len(bodies)), counts)
     inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    strings = ranks[np.repeat(np.cumsum(lengths) - lengths, counts) + inside]
-    earliest = np.full(ranks.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(earliest, strings, order[phrase])
-    seen = np.flatnonzero(earliest[strings] < order[phrase])
-    out: list[list[tuple[int, int]]] = [[] for _ in bodies]
-    for run in np.split(seen, np.flatnonzero((np.diff(seen) > 1) | (np.diff(phrase[seen]) > 0)) + 1):
-        if len(run):
-            out[phrase[run[0]]].append((int(inside[run[0]]), int(inside[run[-1]]) + LENGTH))
+    text = b"".join(bodies)
+    suffixes = np.ndarray((len(text) - LENGTH + 1,), f"S{LENGTH}", text, strides=(1,))
+    suffixes = suffixes[np.repeat(np.cumsum(lengths) - lengths, counts) + inside]
+    order = np.argsort(suffixes, kind="stable")
+    ordered = suffixes[order]
+    seen = np.sort(order[1:][ordered[1:] == ordered[:-1]])
+    out: list[list[dict[str, int]]] = [[] for _ in bodies]
+    new = np.flatnonzero((np.diff(seen, prepend=-2) > 1) | (np.diff(phrase[seen], prepend=-1) > 0))
+    for low, high in zip(seen[new], seen[np.append(new[1:], len(seen)) - 1] if len(seen) else seen):
+        out[phrase[low]].append({"low": int(inside[low]), "high": int(inside[high]) + LENGTH})
     return out
 
 
+def _compressed(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and the text's bytes, compressed for the way through a shuffle."""
+    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        packer = zstandard.ZstdCompressor()
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "data": [packer.compress(t.encode()) for t in batch["text"]]})
+
+    return texts.mapInPandas(compress, "doc_id long, data binary")
+
+
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """What is left of every text after each byte inside an earlier 100-byte string goes.
 
@@ -85,59 +125,62 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     identify a row; other columns are ignored.
     """
     spark = documents.sparkSession
-    checkpoint_root(spark)
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    work = new_work_folder(spark, "passages")
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                trigger, at, first, last = phrases(text.encode())
-                yield pd.DataFrame({"trigger": trigger.view(np.int64), "doc_id": doc_id, "at": at, "first": first, "last": last})
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
 
-    parsed = texts.mapInPandas(parse, "trigger long, doc_id long, at int, first int, last int")
-    common = parsed.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("trigger").checkpoint()
-    wanted = (parsed.join(common, "trigger", "left_semi").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("trigger", "at", "first", "last")).alias("phrases")))
+    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    key = ["trigger", "phrase"]
+    # One shuffle by trigger serves both the distinct phrases and the count of them for each trigger.
+    repeated = stored(
+        _parse(texts, once=True).repartition("trigger").groupBy(*key)
+        .agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "at", "first", "strings")).alias("origin"))
+        .withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("trigger")))
+        .where("n > 1 OR variants > 1").select(*key, "n", "variants", "origin.*"), "phrases")
+
+    dictionary = repeated.where("variants > 1")
+    wanted = dictionary.groupBy("doc_id").agg(F.collect_list(F.struct(*key, "at", "first", "strings")).alias("phrases"))
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), dictionary.count() // PHRASES_PER_SHARD)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
-            for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["phrases"]):
-                data = text.encode()
-                rows = [(p["trigger"], doc_id, p["at"], p["first"], p["last"], data[p["first"]:p["last"] + LENGTH]) for p in own]
-                out = pd.DataFrame(rows, columns=["trigger", "doc_id", "at", "first", "last", "body"])
-                out["phrase"] = [xxhash.xxh3_128_digest(b + int(a - f).to_bytes(4, "big"))
-                                 for b, a, f in zip(out["body"], out["at"], out["first"])]
-                yield out
-
-    found = texts.join(wanted, "doc_id").mapInPandas(
-        cut, "trigger long, doc_id long, at int, first int, last int, body binary, phrase binary").checkpoint()
-    dictionary = found.groupBy("phrase").agg(F.min(F.struct("doc_id", "at")).alias("origin"),
-                                             F.first("trigger").alias("trigger"), F.first("body").alias("body"))
-    shards = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), common.count() // PHRASES_PER_SHARD)
+            for at in range(0, len(batch), 500):
+                rows = []
+                for doc_id, data, own in batch[["doc_id", "data", "phrases"]][at:at + 500].itertuples(index=False):
+                    data = unpacker.decompress(data)
+                    rows += [(p["trigger"], p["phrase"], doc_id, p["at"],
+                              data[p["first"]:p["first"] + p["strings"] + LENGTH - 1]) for p in own]
+                yield pd.DataFrame(rows, columns=[*key, "doc_id", "at", "body"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc", "at"], ignore_index=True)
-        spans = repeated_spans(list(group["body"]), np.arange(len(group)))
-        return pd.DataFrame({"phrase": group["phrase"], "doc": group["doc"], "origin_at": group["at"],
-                             "spans": [[{"low": a, "high": b} for a, b in s] for s in spans]})
-
-    compared = (dictionary.select("phrase", "body", F.col("origin.doc_id").alias("doc"), F.col("origin.at").alias("at"),
-                                  F.pmod(F.xxhash64("trigger"), F.lit(shards)).alias("shard"))
-                .groupBy("shard").applyInPandas(compare, "phrase binary, doc long, origin_at int, "
-                                                "spans array<struct<low:int,high:int>>"))
-    whole = F.array(F.struct(F.lit(0).alias("low"), (F.col("last") - F.col("first") + LENGTH).alias("high")))
-    cuts = (found.drop("body", "trigger").join(compared, "phrase")
-            .withColumn("spans", F.when((F.col("doc") == F.col("doc_id")) & (F.col("origin_at") == F.col("at")), F.col("spans"))
-                        .otherwise(whole))
-            .select("doc_id", "first", F.explode("spans").alias("span"))
+        group = group.sort_values(["doc_id", "at"], ignore_index=True)
+        group["spans"] = repeated_spans(list(group["body"]))
+        return group.loc[group["spans"].map(len) > 0, [*key, "spans"]]
+
+    shared = stored(
+        _compressed(texts).join(wanted, "doc_id")
+        .mapInPandas(cut, "trigger long, phrase long, doc_id long, at long, body binary")
+        .groupBy(F.pmod(F.xxhash64("trigger"), F.lit(shards)))
+        .applyInPandas(compare, "trigger long, phrase long, spans array<struct<low:int,high:int>>"), "shared")
+
+    origins = (repeated.join(shared, key, "left").where("n > 1 OR spans IS NOT NULL")
+               .select(*key, F.col("doc_id").alias("origin_doc"), F.col("at").alias("origin_at"), "spans"))
+    is_origin = (F.col("doc_id") == F.col("origin_doc")) & (F.col("at") == F.col("origin_at"))
+    whole = F.array(F.struct(F.lit(0).alias("low"), (F.col("strings") + LENGTH - 1).alias("high")))
+    cuts = (_parse(texts, once=False).join(origins, key)
+            .select("doc_id", "first", F.explode(F.when(is_origin, F.col("spans")).otherwise(whole)).alias("span"))
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(
                 (F.col("first") + F.col("span.low")).alias("low"), (F.col("first") + F.col("span.high")).alias("high")))).alias("cuts")))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
             rows = []
-            for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["cuts"]):
-                data, kept, end, spans = text.encode(), [], 0, 0
+            for doc_id, data, own in zip(batch["doc_id"], batch["data"], batch["cuts"]):
+                data, kept, end, spans = unpacker.decompress(data), [], 0, 0
                 for c in own if own is not None else []:
                     if c["low"] > end or not spans:
                         kept.append(data[end:c["low"]])
@@ -147,7 +190,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                 rows.append((doc_id, len(data), len(data) - len(remaining), spans, remaining))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "remaining"])
 
-    return texts.join(cuts, "doc_id", "left").mapInPandas(
+    return _compressed(texts).join(cuts, "doc_id", "left").mapInPandas(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, remaining binary")
 
 
