@@ -43,7 +43,7 @@ class WordTokenizer:
     def _learn(self, words: set[bytes]) -> None:
         # "word." and "word," are the word's ids and the mark's: letters and marks never share a piece.
         marked = [w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalpha()]
-        new = list((words.difference(marked) | {w[:-1] for w in marked} | {b".", b","}) - self.known.keys())
+        new = list((words.difference(marked) | {w[:-1] for w in marked} | {b".", b","}).difference(self.known))
         for word, found in zip(new, self.inner.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u2").tobytes()
         self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
@@ -52,10 +52,11 @@ class WordTokenizer:
         """Ids of each text as little-endian 16-bit numbers."""
         # The vocabulary is lower case, so A-Z can be lowered before the look-up.
         split = [t.encode().lower().replace(b"\n", b" ").split(b" ") for t in texts]
-        new = {w for words in split for w in words} - self.known.keys()
+        # difference() looks each word up, where "-" would walk through all known words.
+        new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = {w for words in split for w in words}
+            new = set().union(*split)
         if new:
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
