@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+NUMBERS_PER_BLOCK = 10_000
+
 
 def first_per_group(df: DataFrame, keys: list[Column | str], order: list[str],
                     output: list[str], descending: bool = False) -> DataFrame:
@@ -31,8 +33,17 @@ def first_per_group(df: DataFrame, keys: list[Column | str], order: list[str],
                           *[F.col("_pick")[c].alias(c) for c in output])
 
 
-def row_number_by(df: DataFrame, keys: list[Column | str], order: list[Column],
-                  name: str = "rn") -> DataFrame:
-    """Number rows within each group in the given order."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+def row_number_by(df: DataFrame, keys: list[str], order: list[str], name: str = "rn") -> DataFrame:
+    """Number rows within each group by ``order`` ascending, nulls first.
+
+    Returns ``keys``, ``order`` and the number. Equal rows are counted first and
+    only distinct ones are sorted; each count is then spread into its numbers
+    in blocks, so neither step puts all rows of a hot group on one task.
+    """
+    counted = df.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(*(F.col(c).asc_nulls_first() for c in order))
+    blocks = (counted.withColumn("_last", F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_from", F.explode(F.expr(f"sequence(_last - _n + 1, _last, {NUMBERS_PER_BLOCK}L)")))
+              .repartition(*keys, "_from"))
+    return blocks.select(*keys, *order, F.explode(F.sequence(
+        "_from", F.least("_last", F.col("_from") + F.lit(NUMBERS_PER_BLOCK - 1)))).alias(name))

@@ -188,41 +188,42 @@ def daily_departures_forecast(flights: DataFrame, weeks: int = 8) -> DataFrame:
 
 
 def numeric_airport_code_mapping(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Letter code for each numeric airport code, voted by matching flight patterns.
-
-    A flight flown with numeric codes and the same carrier, flight number and
-    distance flown in other rows with letter codes votes for the letter code
-    at the same end. Both sides are first reduced to distinct patterns with
-    counts, so the join is between patterns, not flights. Each numeric code
-    gets the letter code (known to airports) with the most votes, ties to the
-    smaller code, with its vote count and share of the code's votes.
+    """Letter code for each numeric airport code, matched by the distances flown from and to it.
+
+    An airport's set of route distances hardly changes when its code does. Each
+    numeric code gets the letter code (known to airports) whose set overlaps
+    most with its own: ``similarity`` is shared over combined distances, ties go
+    to the smaller code. Only distinct (code, distance) pairs are joined, and
+    their number is bounded by the airports' routes, not by the flights. A code
+    with only a few flights can be mistaken; its similarity is then low.
     """
-    key = ["AIRLINE", "FLIGHT_NUMBER", "DISTANCE"]
-    numeric = F.col("ORIGIN_AIRPORT").rlike("^[0-9]+$") | F.col("DESTINATION_AIRPORT").rlike("^[0-9]+$")
-    base = flights.where(F.col("DISTANCE").isNotNull() & F.col("ORIGIN_AIRPORT").isNotNull()
-                         & F.col("DESTINATION_AIRPORT").isNotNull())
-    num = (base.where(numeric).groupBy(*key, "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
-           .agg(F.count(F.lit(1)).alias("_nc")))
-    known = airports.select(F.col("IATA_CODE").alias("_code")).distinct()
-    letters = (base.where(~numeric).groupBy(*key, "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
-               .agg(F.count(F.lit(1)).alias("_lc"))
-               .select(*key, F.col("ORIGIN_AIRPORT").alias("_lo"),
-                       F.col("DESTINATION_AIRPORT").alias("_ld"), "_lc"))
-    matched = num.join(letters, key)
-    votes = matched.select(F.explode(F.array(
-        F.struct(F.col("ORIGIN_AIRPORT").alias("numeric_code"), F.col("_lo").alias("letter_code"),
-                 F.col("_nc").alias("_w")),
-        F.struct(F.col("DESTINATION_AIRPORT").alias("numeric_code"), F.col("_ld").alias("letter_code"),
-                 F.col("_nc").alias("_w")))).alias("v")).select("v.*")
-    votes = (votes.where(F.col("numeric_code").rlike("^[0-9]+$"))
-             .join(known, F.col("letter_code") == F.col("_code"), "left_semi")
-             .groupBy("numeric_code", "letter_code").agg(F.sum("_w").alias("votes")))
-    totals = votes.groupBy("numeric_code").agg(F.sum("votes").alias("_total"))
-    best = first_per_group(votes.withColumn("_neg", -F.col("votes")), ["numeric_code"],
-                           order=["_neg", "letter_code"], output=["letter_code", "votes"])
-    return (best.join(totals, "numeric_code")
-            .select("numeric_code", "letter_code", F.col("votes").cast("long").alias("votes"),
-                    (F.col("votes") / F.col("_total")).alias("share")))
+    ends = (flights.where(F.col("DISTANCE").isNotNull())
+            .select("DISTANCE", F.explode(F.array("ORIGIN_AIRPORT", "DESTINATION_AIRPORT")).alias("code"))
+            .where(F.col("code").isNotNull()).distinct()
+            .withColumn("numeric", F.col("code").rlike("^[0-9]+$")))
+    sizes = ends.groupBy("code").agg(F.count(F.lit(1)).alias("size"))
+    numeric = ends.where("numeric").select("DISTANCE", F.col("code").alias("numeric_code"))
+    letters = (ends.where("NOT numeric").select("DISTANCE", F.col("code").alias("letter_code"))
+               .join(airports.select(F.col("IATA_CODE").alias("letter_code")), "letter_code", "left_semi"))
+    shared = (numeric.join(letters, "DISTANCE").groupBy("numeric_code", "letter_code")
+              .agg(F.count(F.lit(1)).alias("shared_distances"))
+              .join(sizes.select(F.col("code").alias("numeric_code"), F.col("size").alias("_own")), "numeric_code")
+              .join(sizes.select(F.col("code").alias("letter_code"), F.col("size").alias("_other")), "letter_code")
+              .withColumn("similarity", F.col("shared_distances")
+                          / (F.col("_own") + F.col("_other") - F.col("shared_distances"))))
+    return (first_per_group(shared.withColumn("_far", -F.col("similarity")), ["numeric_code"],
+                            order=["_far", "letter_code"], output=["letter_code", "shared_distances", "similarity"]))
+
+
+def with_letter_codes(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Flights with numeric airport codes replaced by letter codes; a code without a match stays."""
+    mapping = numeric_airport_code_mapping(flights, airports)
+    columns = flights.columns
+    for end in ("ORIGIN_AIRPORT", "DESTINATION_AIRPORT"):
+        flights = (flights.join(mapping.select(F.col("numeric_code").alias(end), F.col("letter_code").alias("_letters")),
+                                end, "left")
+                   .withColumn(end, F.coalesce("_letters", end)).drop("_letters"))
+    return flights.select(*columns)
 
 
 def run_arrival_delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,11 +245,13 @@ def run_cancellation_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_airport_delay_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return airport_delay_clusters(FlightTables(spark, folder).flights)
+    t = FlightTables(spark, folder)
+    return airport_delay_clusters(with_letter_codes(t.flights, t.airports))
 
 
 def run_daily_departures_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_departures_forecast(FlightTables(spark, folder).flights)
+    t = FlightTables(spark, folder)
+    return daily_departures_forecast(with_letter_codes(t.flights, t.airports))
 
 
 def run_numeric_airport_code_mapping(spark: SparkSession, folder: str) -> DataFrame:

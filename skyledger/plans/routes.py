@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hhmm_to_minutes
@@ -139,34 +139,39 @@ def same_airline_connections(flights: DataFrame, min_gap: int = 45, max_gap: int
     Inbound A connects to outbound B at airport X on the same carrier and
     day when B leaves ``min_gap`` to ``max_gap`` scheduled minutes after A
     arrives; it is missed when A's arrival delay exceeds the gap less
-    ``buffer``. The band join is an equi-join on (carrier, day, airport,
-    hour bucket): each inbound flight is copied to the few hour buckets its
-    band covers and each outbound flight sits in one bucket, so only
-    candidates within a few hours meet, never all pairs of a day.
+    ``buffer``. No pairs of flights are listed: departures are counted per
+    minute, so a carrier's day at an airport holds at most 1,440 counts, and
+    arrivals of the same minute and delay add up the counts in their band once.
     """
     distinct_rows = flights.distinct()
-    day = ["AIRLINE", "YEAR", "MONTH", "DAY"]
-    arr_min = hhmm_to_minutes("SCHEDULED_ARRIVAL")
-    dep_min = hhmm_to_minutes("SCHEDULED_DEPARTURE")
+    place = ["AIRLINE", "YEAR", "MONTH", "DAY", "airport"]
+    # Beyond these bounds, a longer or shorter delay misses the same connections.
+    delay = F.greatest(F.least(F.coalesce("ARRIVAL_DELAY", F.lit(min_gap - buffer)), F.lit(max_gap - buffer + 1)),
+                       F.lit(min_gap - buffer))
     inbound = (distinct_rows
                .where((F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0)
                       & F.col("DESTINATION_AIRPORT").isNotNull()
                       & (F.col("SCHEDULED_ARRIVAL") >= F.col("SCHEDULED_DEPARTURE")))
-               .select(*day, F.col("DESTINATION_AIRPORT").alias("airport"),
-                       arr_min.alias("_arr"), F.col("ARRIVAL_DELAY").alias("_delay")))
-    inbound = inbound.withColumn("_bucket", F.explode(F.sequence(
-        F.floor((F.col("_arr") + min_gap) / 60).cast("int"),
-        F.floor((F.col("_arr") + max_gap) / 60).cast("int"))))
+               .withColumn("airport", F.col("DESTINATION_AIRPORT"))
+               .groupBy(*place, hhmm_to_minutes("SCHEDULED_ARRIVAL").alias("_arr"), delay.alias("_delay"))
+               .agg(F.count(F.lit(1)).alias("_arrivals")))
     outbound = (distinct_rows
                 .where((F.col("CANCELLED") == 0) & F.col("ORIGIN_AIRPORT").isNotNull())
-                .select(*day, F.col("ORIGIN_AIRPORT").alias("airport"), dep_min.alias("_dep"))
-                .withColumn("_bucket", F.floor(F.col("_dep") / 60).cast("int")))
-    pairs = inbound.join(outbound, [*day, "airport", "_bucket"])
-    gap = F.col("_dep") - F.col("_arr")
-    pairs = pairs.where((gap >= min_gap) & (gap <= max_gap))
-    return (pairs.groupBy("airport", "AIRLINE")
-            .agg(F.count(F.lit(1)).alias("connections"),
-                 F.count_if(F.col("_delay") > gap - buffer).alias("missed")))
+                .withColumn("airport", F.col("ORIGIN_AIRPORT"))
+                .groupBy(*place, hhmm_to_minutes("SCHEDULED_DEPARTURE").alias("minute"))
+                .agg(F.count(F.lit(1)).alias("n"))
+                .groupBy(*place).agg(F.collect_list(F.struct("minute", "n")).alias("_departures")))
+
+    def departures(last_gap: Column) -> Column:
+        in_band = F.filter("_departures", lambda d: (d["minute"] - F.col("_arr")).between(F.lit(min_gap), last_gap))
+        return F.aggregate(in_band, F.lit(0).cast("long"), lambda total, d: total + d["n"])
+
+    missed_until = F.least(F.col("_delay") + F.lit(buffer - 1), F.lit(max_gap))
+    return (inbound.join(outbound, place)
+            .groupBy("airport", "AIRLINE")
+            .agg(F.sum(F.col("_arrivals") * departures(F.lit(max_gap))).alias("connections"),
+                 F.sum(F.col("_arrivals") * departures(missed_until)).alias("missed"))
+            .where("connections > 0"))
 
 
 def run_top_routes_by_traffic(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,10 +59,26 @@ def test_forecast_is_weekday_mean_of_recent_weeks(spark):
     assert day == (last + pd.offsets.MonthBegin(1)).normalize()
 
 
-def test_numeric_code_mapping_points_to_known_codes(spark):
-    t = FlightTables(spark, data_dir("sf0.01"))
-    got = models.numeric_airport_code_mapping(t.flights, t.airports)
-    known = {r.IATA_CODE for r in t.airports.select("IATA_CODE").collect()}
-    rows = got.collect()
-    assert rows and all(r.letter_code in known and r.numeric_code.isdigit() for r in rows)
-    assert all(0 < r.share <= 1 for r in rows)
+def test_numeric_codes_are_mapped_back(spark, large):
+    """September's letter codes are replaced by numbers made up for the test.
+
+    An airport with only a dozen flights in that month can be mistaken for another.
+    """
+    airports = FlightTables(spark, data_dir("sf0.1")).airports
+    codes = sorted({r.IATA_CODE for r in airports.select("IATA_CODE").collect()})
+    made_up = {code: str(70_000 + i) for i, code in enumerate(codes)}
+    numbers = F.create_map(*(F.lit(x) for pair in made_up.items() for x in pair))
+    flights = large.where("MONTH <> 10")
+    for end in ("ORIGIN_AIRPORT", "DESTINATION_AIRPORT"):
+        flights = flights.withColumn(end, F.when(F.col("MONTH") == 9, F.coalesce(numbers[F.col(end)], end))
+                                     .otherwise(F.col(end)))
+    got = {r.numeric_code: r.letter_code for r in models.numeric_airport_code_mapping(flights, airports).collect()}
+    assert len(got) > 300
+    assert sum(made_up[letters] == number for number, letters in got.items()) >= 0.99 * len(got)
+
+
+def test_letter_codes_replace_numeric_ones(spark):
+    t = FlightTables(spark, data_dir("sf0.1"))
+    got = models.with_letter_codes(t.flights, t.airports)
+    assert got.columns == t.flights.columns and got.count() == t.flights.count()
+    assert got.where(F.col("ORIGIN_AIRPORT").rlike("^[0-9]+$")).count() == 0
