@@ -1,31 +1,42 @@
 """Packs documents into token sequences with lexically related neighbours side by side.
 
-Documents are dealt to shards of a few thousand. Each shard has a BM25 index
-over its documents' tokens. A window starts with a seed document; the index
-returns the unused documents most like it, and they fill the window in order of
-score. A document that does not fit is cut, and its rest seeds the next window,
-so windows are full.
+A window starts with a seed document. A BM25 index over the tokens of all
+documents returns the unused ones most like it, and they fill the window in
+order of score. A document that does not fit is cut, and its rest seeds another
+window, so windows are full.
+
+The index is stored in blocks. Many seeds at a time are compared with every
+block, and the best of all blocks are merged. The driver keeps a few bytes for
+each document and places the seeds one after another; a seed whose neighbours
+were taken meanwhile asks again. The last few documents are packed in one go.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import new_work_folder
 from skyledger.sources.tables import read_table
 
 WINDOW = 2048
 END_ID = 1
-DOCUMENTS_PER_SHARD = 2000
-# BM25 constants, and how many of a seed's terms (those of highest weight) ask for neighbours.
-K1, B, QUERY_TERMS = 1.2, 0.75, 16
+K1, B = 1.2, 0.75  # BM25 constants
 NEIGHBOURS = 24
+BLOCK_DOCUMENTS = 2000
+# Seeds that ask at once: at most so many, and one for so many unused documents.
+SEEDS, DOCUMENTS_PER_SEED = 8192, 8
+SEEDS_PER_CHUNK = 1024
+# So few documents are packed without further searches of the stored index.
+LAST_DOCUMENTS = 2000
 CACHED_WORDS = 700_000
 
 
@@ -80,88 +91,302 @@ def token_ids(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, "doc_id long, ids binary")
 
 
+class TermCounts(NamedTuple):
+    """The length and number of distinct terms of each document, and all documents' terms with their counts."""
+
+    lengths: np.ndarray
+    sizes: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, documents: list[np.ndarray]) -> "TermCounts":
+        found = [np.unique(d, return_counts=True) for d in documents]
+        return cls(np.array([len(d) for d in documents], np.int64), np.array([len(t) for t, _ in found], np.int64),
+                   np.concatenate([t for t, _ in found]).astype(np.int64), np.concatenate([c for _, c in found]))
+
+    def only(self, wanted: np.ndarray) -> "TermCounts":
+        held = np.repeat(wanted, self.sizes)
+        return TermCounts(self.lengths[wanted], self.sizes[wanted], self.terms[held], self.counts[held])
+
+
+class Corpus(NamedTuple):
+    """What BM25 needs to know of all documents: their mean length and the weight of each term."""
+
+    mean_length: float
+    rarity: np.ndarray
+
+    @classmethod
+    def of(cls, documents: int, tokens: int, holders: np.ndarray) -> "Corpus":
+        return cls(tokens / documents, np.log1p((documents - holders + 0.5) / (holders + 0.5)))
+
+
 class NeighbourIndex:
-    """BM25 over the documents of one shard; used documents no longer come back."""
-
-    def __init__(self, documents: list[np.ndarray]):
-        n, lengths = len(documents), np.array([len(d) for d in documents])
-        owner = np.repeat(np.arange(n, dtype=np.uint64), lengths)
-        pairs, counts = np.unique(np.concatenate(documents).astype(np.uint64) << np.uint64(32) | owner,
-                                  return_counts=True)
-        terms, self.docs = pairs >> np.uint64(32), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        self.terms, self.starts = np.unique(terms, return_index=True)
-        self.ends = np.append(self.starts[1:], len(terms))
-        held = self.ends - self.starts
-        rarity = np.repeat(np.log1p((n - held + 0.5) / (held + 0.5)), held)
-        norm = K1 * (1 - B + B * lengths / lengths.mean())
-        self.weights = rarity * counts * (K1 + 1) / (counts + norm[self.docs])
-        # Each document's terms of highest weight ask for its neighbours.
-        order = np.lexsort((-self.weights, self.docs))
-        self.queries = np.repeat(np.arange(len(held)), held)[order]
-        self.first = np.searchsorted(self.docs[order], np.arange(n + 1))
-        self.unused = np.ones(n, bool)
+    """BM25 over some documents of a corpus, or over a corpus of its own; used documents do not come back."""
+
+    def __init__(self, documents: list[np.ndarray] | TermCounts, corpus: Corpus | None = None):
+        self.own = own = documents if isinstance(documents, TermCounts) else TermCounts.of(documents)
+        corpus = corpus or Corpus.of(len(own.sizes), own.lengths.sum(), np.bincount(own.terms))
+        owner, norm = np.repeat(np.arange(len(own.sizes)), own.sizes), K1 * (1 - B + B * own.lengths / corpus.mean_length)
+        order = np.argsort(own.terms, kind="stable")
+        self.docs = owner[order]
+        self.weights = (corpus.rarity[own.terms] * own.counts * (K1 + 1) / (own.counts + norm[owner]))[order]
+        self.terms, self.starts = np.unique(own.terms[order], return_index=True)
+        self.ends = np.append(self.starts[1:], len(order))
+        self.first = np.cumsum(own.sizes) - own.sizes
+        self.unused = np.ones(len(own.sizes), bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents by falling score; of equal scores, the first in the shard."""
+        """Unused documents by falling score; of equal scores, the first in the index."""
         score = np.zeros(len(self.unused))
-        for term in self.queries[self.first[seed]:min(self.first[seed + 1], self.first[seed] + QUERY_TERMS)]:
+        for term in np.searchsorted(self.terms, self.own.terms[self.first[seed]:self.first[seed] + self.own.sizes[seed]]):
             span = slice(self.starts[term], self.ends[term])
             score[self.docs[span]] += self.weights[span]
         score[~self.unused] = 0
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")[:NEIGHBOURS]]
 
+    def scores(self, seeds: TermCounts) -> np.ndarray:
+        """The score of every document of the index (columns) for every seed (rows)."""
+        held = self.ends - self.starts
+        # Terms that many documents hold are multiplied as a matrix, the others added one by one.
+        common = held > len(self.unused) // 50
+        column, position = np.cumsum(common) - 1, np.repeat(np.arange(len(held)), held)
+        weights = np.zeros((common.sum(), len(self.unused)), np.float32)
+        weights[column[position[common[position]]], self.docs[common[position]]] = self.weights[common[position]]
+        at = np.minimum(np.searchsorted(self.terms, seeds.terms), len(self.terms) - 1)
+        known = self.terms[at] == seeds.terms
+        at, owner = at[known], np.repeat(np.arange(len(seeds.sizes)), seeds.sizes)[known]
+        asked = np.zeros((len(seeds.sizes), len(weights)), np.float32)
+        asked[owner[common[at]], column[at[common[at]]]] = 1
+        score = asked @ weights
+        at, owner = at[~common[at]], owner[~common[at]]
+        order = np.argsort(at, kind="stable")
+        rare, first = np.unique(at[order], return_index=True)
+        for term, who in zip(rare, np.split(owner[order], first[1:])):
+            span = slice(self.starts[term], self.ends[term])
+            score[who[:, None], self.docs[span]] += self.weights[span].astype(np.float32)
+        return score
 
-def pack(documents: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
-    """Pieces (document, start, length, sequence, offset) that cover every token once.
 
-    All sequences are full, except that the tokens left at the end form
-    sequences whose lengths are powers of two, which need no padding either.
+class Packer:
+    """Places documents into windows, in the order in which seeds and their neighbours come.
+
+    ``pieces`` are (document, start, length, sequence, offset). ``at`` says how
+    much of each document is placed; one that was cut stays unused.
     """
-    index, pieces, sequence, filled = NeighbourIndex(documents), [], 0, 0
-    lengths, following = [len(d) for d in documents], 0
-
-    def place(doc: int, start: int) -> int:
-        nonlocal sequence, filled
-        length = min(lengths[doc] - start, window - filled)
-        pieces.append((doc, start, length, sequence, filled))
-        filled += length
-        if filled == window:
-            sequence, filled = sequence + 1, 0
-        return start + length
-
-    while following < len(documents):
-        if not index.unused[following]:
-            following += 1
-            continue
-        seed, at = following, 0
-        index.unused[seed] = False
-        while seed is not None:
-            while at < lengths[seed]:
-                at = place(seed, at)
-            near = [int(d) for d in index.neighbours(seed)] if filled else []
-            seed, at = None, 0
-            while near and filled:
-                fits = next((d for d in near if lengths[d] <= window - filled), near[0])
-                near.remove(fits)
-                index.unused[fits] = False
-                at = place(fits, 0)
-                if at < lengths[fits]:  # cut: the rest seeds the next window
-                    seed = fits
-                    break
-    if filled:
-        last = [p for p in pieces if p[3] == sequence]
-        pieces = [p for p in pieces if p[3] != sequence]
+
+    def __init__(self, lengths: np.ndarray, window: int):
+        self.lengths, self.window, self.at = lengths, window, np.zeros(len(lengths), np.int64)
+        self.unused, self.pieces, self.sequence, self.filled = np.ones(len(lengths), bool), [], 0, 0
+
+    def _place(self, doc: int) -> None:
+        start = int(self.at[doc])
+        length = min(int(self.lengths[doc]) - start, self.window - self.filled)
+        self.pieces.append((doc, start, length, self.sequence, self.filled))
+        self.at[doc] += length
+        self.filled += length
+        self.unused[doc] = self.at[doc] < self.lengths[doc]
+        if self.filled == self.window:
+            self.sequence, self.filled = self.sequence + 1, 0
+
+    def can_fill(self, seed: int, near: np.ndarray) -> bool:
+        """False if the seed's window would stay open because others took its neighbours."""
+        left = near[self.unused[near]]
+        open_end = -(self.filled + self.lengths[seed] - self.at[seed]) % self.window
+        return len(left) == len(near) or (self.lengths[left] - self.at[left]).sum() >= open_end
+
+    def fill(self, seed: int, near: np.ndarray) -> int | None:
+        """Places the seed and fills its last window; returns the document that was cut, if any."""
+        while self.unused[seed]:
+            self._place(seed)
+        left = [int(d) for d in near if self.unused[d]]
+        while left and self.filled:
+            room = self.window - self.filled
+            fits = next((d for d in left if self.lengths[d] - self.at[d] <= room), left[0])
+            left.remove(fits)
+            self._place(fits)
+            if self.unused[fits]:
+                return fits
+        return None
+
+    def fill_all(self, index: NeighbourIndex, rows: np.ndarray, cut: list[int]) -> None:
+        """Places all documents of an index, whose numbers are ``rows``; those in ``cut`` come first."""
+        number, waiting = {int(r): i for i, r in enumerate(rows)}, [*rows[::-1].tolist(), *cut[::-1]]
+        while waiting:
+            seed = waiting.pop()
+            if self.unused[seed]:
+                index.unused = self.unused[rows]
+                index.unused[number[seed]] = False
+                rest = self.fill(seed, rows[index.neighbours(number[seed])])
+                if rest is not None:
+                    waiting.append(rest)
+
+    def close(self) -> None:
+        """Splits the open window into sequences whose lengths are powers of two, which need no padding."""
+        if not self.filled:
+            return
+        last = [p for p in self.pieces if p[3] == self.sequence]
+        self.pieces = [p for p in self.pieces if p[3] != self.sequence]
+        sequence, filled = self.sequence, self.filled
         room = size = 1 << (filled.bit_length() - 1)
         for doc, start, length, _, _ in last:
             while length:
                 taken = min(length, room)
-                pieces.append((doc, start, taken, sequence, size - room))
+                self.pieces.append((doc, start, taken, sequence, size - room))
                 start, length, room, filled = start + taken, length - taken, room - taken, filled - taken
                 if not room and filled:
                     sequence, room = sequence + 1, 1 << (filled.bit_length() - 1)
                     size = room
-    return pieces
+        self.filled = 0
+
+    def take(self) -> list[tuple[int, int, int, int, int]]:
+        """Removes and returns the pieces of all windows but the open one, which may still be split."""
+        done = [p for p in self.pieces if p[3] != self.sequence or not self.filled]
+        self.pieces = self.pieces[len(done):]
+        return done
+
+
+def pack(documents: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
+    """Pieces (document, start, length, sequence, offset) that cover every token once.
+
+    All sequences are full, except that the tokens left at the end form
+    sequences whose lengths are powers of two, which need no padding either.
+    """
+    packer = Packer(np.array([len(d) for d in documents]), window)
+    packer.fill_all(NeighbourIndex(documents), np.arange(len(documents)), [])
+    packer.close()
+    return packer.pieces
+
+
+_BLOCK = "numbers binary, lengths binary, sizes binary, terms binary, counts binary"
+
+
+def _block(numbers: np.ndarray, found: TermCounts) -> pd.DataFrame:
+    kinds = zip(found, ("<i8", "<i4", "<u2", "<u4"))
+    return pd.DataFrame([[numbers.astype("<i8").tobytes(), *(x.astype(kind).tobytes() for x, kind in kinds)]],
+                        columns=["numbers", *TermCounts._fields])
+
+
+def _read_blocks(rows: Iterable[tuple]) -> Iterator[tuple[np.ndarray, TermCounts]]:
+    for row in rows:
+        lengths, sizes, terms, counts = (np.frombuffer(getattr(row, name), kind).astype(np.int64) for name, kind in
+                                         zip(TermCounts._fields, ("<i8", "<i4", "<u2", "<u4")))
+        yield np.frombuffer(row.numbers, "<i8"), TermCounts(lengths, sizes, terms, counts)
+
+
+class StoredIndex:
+    """The terms of all documents in blocks on shared storage, searched by many seeds at a time."""
+
+    def __init__(self, tokens: DataFrame, folder: str):
+        """``tokens`` has ``row`` (an id whose upper bits name a part) and ``ids``."""
+        self.spark = tokens.sparkSession
+        parts = {r.part: r.n for r in tokens.groupBy(F.shiftright("row", 33).alias("part"))
+                 .agg(F.count(F.lit(1)).alias("n")).collect()}
+        self.offsets, total = {}, 0
+        for part in sorted(parts):
+            self.offsets[part], total = total, total + parts[part]
+        offsets = self.offsets
+
+        def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for at in range(0, len(batch), BLOCK_DOCUMENTS):
+                    some = batch[at:at + BLOCK_DOCUMENTS]
+                    numbers = np.array([offsets[r >> 33] + (r & (1 << 33) - 1) for r in some["row"].tolist()])
+                    yield _block(numbers, TermCounts.of([np.frombuffer(i, "<u2") for i in some["ids"]]))
+
+        tokens.select("row", "ids").mapInPandas(build, _BLOCK).write.parquet(folder)
+        self.blocks = self.spark.read.parquet(folder)
+        self.lengths = np.zeros(total, np.int64)
+        for row in self.blocks.select("numbers", "lengths").toLocalIterator():
+            self.lengths[np.frombuffer(row.numbers, "<i8")] = np.frombuffer(row.lengths, "<i8")
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            held = np.zeros(1 << 16, np.int64)
+            for batch in batches:
+                for terms in batch["terms"]:
+                    held += np.bincount(np.frombuffer(terms, "<u2"), minlength=len(held))
+            yield pd.DataFrame({"term": np.flatnonzero(held), "held": held[held > 0]})
+
+        holders = np.zeros(1 << 16, np.int64)
+        for row in (self.blocks.select("terms").mapInPandas(count, "term long, held long")
+                    .groupBy("term").agg(F.sum("held").alias("held")).collect()):
+            holders[row.term] = row.held
+        self.corpus = Corpus.of(max(1, total), self.lengths.sum(), holders)
+
+    def rows(self, numbers: np.ndarray) -> np.ndarray:
+        """The ``row`` ids of documents."""
+        if not len(numbers):
+            return numbers
+        parts, first = (np.array(list(x), np.int64) for x in (self.offsets, self.offsets.values()))
+        at = np.searchsorted(first, numbers, "right") - 1
+        return parts[at] << 33 | numbers - first[at]
+
+    def documents(self, numbers: np.ndarray) -> tuple[np.ndarray, TermCounts]:
+        """The numbers and terms of some documents."""
+        wanted = np.sort(numbers)
+
+        def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for own, found in _read_blocks(batch.itertuples()):
+                    here = np.isin(own, wanted)
+                    if here.any():
+                        yield _block(own[here], found.only(here))
+
+        parts = sorted(_read_blocks(self.blocks.mapInPandas(pick, _BLOCK).collect()), key=lambda part: part[0][0])
+        return np.concatenate([own for own, _ in parts]), TermCounts(*map(np.concatenate, zip(*(f for _, f in parts))))
+
+    def neighbours(self, seeds: np.ndarray, unused: np.ndarray) -> dict[int, np.ndarray]:
+        """For each seed, the unused documents of highest score among all, best first."""
+        numbers, found = self.documents(seeds)
+        chunks = []
+        for at in range(0, len(numbers), SEEDS_PER_CHUNK):
+            here = np.zeros(len(numbers), bool)
+            here[at:at + SEEDS_PER_CHUNK] = True
+            chunks.append((numbers[here], found.only(here)))
+        shared = self.spark.sparkContext.broadcast((chunks, np.packbits(unused), self.corpus))
+
+        def best(score: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            if score.shape[1] > NEIGHBOURS:
+                top = np.argpartition(-score, NEIGHBOURS - 1, axis=1)[:, :NEIGHBOURS]
+                score, docs = np.take_along_axis(score, top, 1), np.take_along_axis(docs, top, 1)
+            order = np.lexsort((docs, -score))
+            return np.take_along_axis(score, order, 1), np.take_along_axis(docs, order, 1)
+
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            chunks, bits, corpus = shared.value
+            free, tops = np.unpackbits(bits).astype(bool), {}
+            for batch in batches:
+                for own, found in _read_blocks(batch.itertuples()):
+                    here = free[own]
+                    if not here.any():
+                        continue
+                    own, index = own[here], NeighbourIndex(found.only(here), corpus)
+                    for chunk, (asking, terms) in enumerate(chunks):
+                        score = index.scores(terms)
+                        score[asking[:, None] == own] = -1
+                        top = best(score, np.broadcast_to(own, score.shape))
+                        if chunk in tops:
+                            top = best(*(np.concatenate(x, axis=1) for x in zip(tops[chunk], top)))
+                        tops[chunk] = top
+            for chunk, (score, docs) in tops.items():
+                yield pd.DataFrame({"chunk": [chunk], "score": [score.astype("<f4").tobytes()],
+                                    "docs": [docs.astype("<i8").tobytes()]})
+
+        def merge(group: pd.DataFrame) -> pd.DataFrame:
+            n = len(shared.value[0][group["chunk"].iloc[0]][0])
+            score, docs = best(*(np.concatenate([np.frombuffer(x, kind).reshape(n, -1) for x in group[name]], axis=1)
+                                 for name, kind in (("score", "<f4"), ("docs", "<i8"))))
+            return pd.DataFrame({"chunk": group["chunk"].iloc[:1], "score": [score.tobytes()], "docs": [docs.tobytes()]})
+
+        schema, out = "chunk long, score binary, docs binary", {}
+        for row in self.blocks.mapInPandas(search, schema).groupBy("chunk").applyInPandas(merge, schema).collect():
+            asking = chunks[row.chunk][0]
+            score, docs = (np.frombuffer(x, kind).reshape(len(asking), -1) for x, kind in
+                           ((row.score, "<f4"), (row.docs, "<i8")))
+            out.update((int(seed), d[s > 0]) for seed, s, d in zip(asking, score, docs))
+        shared.unpersist()
+        return out
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -171,23 +396,50 @@ def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     ``doc_tokens``, ``sequence_id`` and ``offset``. A null or empty text is just
     the end id. Repeated rows are packed as often as they come.
     """
-    shards = max(1, -(-documents.count() // DOCUMENTS_PER_SHARD))
-
-    def fill(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("doc_id", kind="stable", ignore_index=True)
-        tokens = [np.frombuffer(i, "<u2") for i in group["ids"]]
-        pieces = pack(tokens)
-        out = pd.DataFrame(pieces, columns=["doc", "start", "length", "sequence_id", "offset"])
-        out["doc_id"] = group["doc_id"].to_numpy()[out["doc"]]
-        out["ids"] = [tokens[d][s:s + n].astype("<u4").tobytes() for d, s, n, _, _ in pieces]
-        out["doc_tokens"] = [len(tokens[d]) for d in out["doc"]]
-        out["sequence_id"] += key[0] << 32
-        return out[["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]]
-
-    return (token_ids(documents, tokenizer_path)
-            .withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-            .groupBy("shard").applyInPandas(fill, "doc_id long, start long, length long, ids binary, "
-                                            "doc_tokens long, sequence_id long, offset long"))
+    spark = documents.sparkSession
+    work = new_work_folder(spark, "packing")
+    token_ids(documents, tokenizer_path).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{work}/tokens")
+    tokens = spark.read.parquet(f"{work}/tokens")
+    index = StoredIndex(tokens, f"{work}/index")
+    packer, cut = Packer(index.lengths, WINDOW), []
+
+    def store() -> None:
+        number, *columns = np.array(packer.take(), np.int64).reshape(-1, 5).T
+        names = ["row", "start", "length", "sequence_id", "offset"]
+        spark.createDataFrame(pa.table(dict(zip(names, [index.rows(number), *columns])))).write.mode("append").parquet(
+            f"{work}/pieces")
+
+    while (left := int(packer.unused.sum())) > LAST_DOCUMENTS:
+        # Rests of cut documents come first, then the others in their order.
+        cut = [d for d in dict.fromkeys(cut) if packer.unused[d]]
+        asking = min(SEEDS, max(1, left // DOCUMENTS_PER_SEED))
+        seeds = list(dict.fromkeys([*cut, *np.flatnonzero(packer.unused)[:asking].tolist()]))[:asking]
+        near = index.neighbours(np.array(seeds), packer.unused)
+        for seed in seeds:
+            if packer.unused[seed] and packer.can_fill(seed, near[seed]):
+                rest = packer.fill(seed, near[seed])
+                if rest is not None:
+                    cut.append(rest)
+        store()
+    if left:
+        numbers, found = index.documents(np.flatnonzero(packer.unused))
+        packer.fill_all(NeighbourIndex(found, index.corpus), numbers, [d for d in dict.fromkeys(cut) if packer.unused[d]])
+    packer.close()
+    store()
+
+    def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, ids, pieces in zip(batch["doc_id"], batch["ids"], batch["pieces"]):
+                tokens = np.frombuffer(ids, "<u2")
+                rows += [(doc_id, p["start"], p["length"], tokens[p["start"]:p["start"] + p["length"]].astype("<u4").tobytes(),
+                          len(tokens), p["sequence_id"], p["offset"]) for p in pieces]
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+
+    pieces = spark.read.parquet(f"{work}/pieces").groupBy("row").agg(
+        F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
+    return tokens.join(pieces, "row").select("doc_id", "ids", "pieces").mapInPandas(
+        slices, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def packed_pieces(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

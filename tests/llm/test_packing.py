@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from skyledger.llm import packing
 from skyledger.llm.packing import NeighbourIndex, WordTokenizer, pack, packed_pieces, run_packing
 from tests.llm.rows import documents, prose
 from tests.support import data_dir
@@ -68,3 +69,29 @@ def test_odd_documents(spark, path):
     rows = packed_pieces(documents(spark, texts).selectExpr("*", "1 AS shard", "'x' AS ids")).collect()
     assert_packed(rows, {i: plain.encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(texts)})
     assert packed_pieces(documents(spark, [])).count() == 0
+
+
+def test_neighbours_come_from_the_whole_corpus(spark, path, monkeypatch):
+    """Related pairs stand far apart among many unrelated texts, and still share a window."""
+    monkeypatch.setattr(packing, "LAST_DOCUMENTS", 20)
+    monkeypatch.setattr(packing, "BLOCK_DOCUMENTS", 50)
+    n = 2400
+    texts = [prose(i % (n // 2), 250) for i in range(n)]
+    rows = packed_pieces(documents(spark, texts), path).collect()
+    plain = Tokenizer.from_file(path)
+    assert_packed(rows, {i: plain.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)})
+    windows = defaultdict(set)
+    for r in rows:
+        windows[r.doc_id].add(r.sequence_id)
+    together = sum(bool(windows[i] & windows[i + n // 2]) for i in range(n // 2))
+    assert together > 0.8 * n // 2
+
+
+def test_all_terms_of_a_seed_count():
+    """One shared rare term weighs less than many shared common ones."""
+    common = list(range(100, 160))
+    docs = [np.array(d) for d in [common + list(range(200, 220)), common, [200, 201, 202]] + [[7]] * 3]
+    index = NeighbourIndex(docs)
+    index.unused[0] = False
+    assert index.neighbours(0)[0] == 1
+    assert index.scores(index.own)[0, 1:].argmax() == 0
