@@ -5,7 +5,9 @@ into the same phrases wherever they stand. Every 100-byte string belongs to one
 trigger: the smallest hash inside it. The parse says which document holds a
 phrase first; later copies go whole. Distinct phrases with the same trigger can
 still share strings. They form the dictionary, whose suffixes are sorted to a
-depth of 100 bytes to find the strings that an earlier phrase holds.
+depth of 100 bytes to find the strings that an earlier phrase holds. A trigger
+at the edge of a very common passage has too many phrases for one task; their
+strings are spread by their own content instead.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ TRIGGER = 24  # bytes under the rolling hash
 BLOCK = 1 << 15  # string starts parsed at a time
 PHRASES_PER_FRAME = 200_000
 PHRASES_PER_SHARD = 10_000
+PHRASES_PER_TRIGGER = 1000  # with more, strings are compared one by one
 
 _PRIMES = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xBF58476D1CE4E5B9)]
 _PLACE = np.uint64(0xFFFF)
@@ -105,6 +108,42 @@ def repeated_spans(bodies: list[bytes]) -> list[list[dict[str, int]]]:
     return out
 
 
+def _spans_of_common_triggers(bodies: DataFrame) -> DataFrame:
+    """What ``repeated_spans`` finds, for phrases of any number with the same trigger.
+
+    Each string has one first place. All other strings of a phrase are repeats,
+    so only first places are brought together, and never all copies of a string.
+    """
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 2000):
+                rows = [(xxhash.xxh3_128_digest(body[i:i + LENGTH]), doc_id, first, i)
+                        for doc_id, first, body in batch[["doc_id", "first", "body"]][at:at + 2000].itertuples(index=False)
+                        for i in range(len(body) - LENGTH + 1)]
+                yield pd.DataFrame(rows, columns=["string", "doc_id", "first", "inside"])
+
+    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            spans = []
+            for strings, new in zip(batch["strings"], batch["new"]):
+                seen = np.ones(strings + 2, np.int8)
+                seen[[0, -1]] = 0
+                if new is not None:
+                    seen[np.asarray(new, np.int64) + 1] = 0
+                edges = np.flatnonzero(np.diff(seen)).reshape(-1, 2).tolist()
+                spans.append([{"low": low, "high": end - 1 + LENGTH} for low, end in edges])
+            out = batch[["trigger", "phrase"]].assign(spans=spans)
+            yield out[out["spans"].map(len) > 0]
+
+    place = ["doc_id", "first"]
+    new = (bodies.select(*place, "body").mapInPandas(strings, "string binary, doc_id long, first long, inside int")
+           .groupBy("string").agg(F.min(F.struct(*place, "inside")).alias("origin"))
+           .groupBy("origin.doc_id", "origin.first").agg(F.collect_list("origin.inside").alias("new")))
+    return (bodies.select("trigger", "phrase", *place, (F.length("body") - LENGTH + 1).alias("strings"))
+            .join(new, place, "left").select("trigger", "phrase", "strings", "new")
+            .mapInPandas(others, "trigger long, phrase long, spans array<struct<low:int,high:int>>"))
+
+
 def _compressed(texts: DataFrame) -> DataFrame:
     """``doc_id`` and the text's bytes, compressed for the way through a shuffle."""
     def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,7 +180,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         .where("n > 1 OR variants > 1").select(*key, "n", "variants", "origin.*"), "phrases")
 
     dictionary = repeated.where("variants > 1")
-    wanted = dictionary.groupBy("doc_id").agg(F.collect_list(F.struct(*key, "at", "first", "strings")).alias("phrases"))
+    wanted = dictionary.groupBy("doc_id").agg(F.collect_list(F.struct(
+        *key, "at", "first", "strings", (F.col("variants") > PHRASES_PER_TRIGGER).alias("common"))).alias("phrases"))
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), dictionary.count() // PHRASES_PER_SHARD)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,20 +191,22 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                 rows = []
                 for doc_id, data, own in batch[["doc_id", "data", "phrases"]][at:at + 500].itertuples(index=False):
                     data = unpacker.decompress(data)
-                    rows += [(p["trigger"], p["phrase"], doc_id, p["at"],
+                    rows += [(p["trigger"], p["phrase"], p["common"], doc_id, p["at"], p["first"],
                               data[p["first"]:p["first"] + p["strings"] + LENGTH - 1]) for p in own]
-                yield pd.DataFrame(rows, columns=[*key, "doc_id", "at", "body"])
+                yield pd.DataFrame(rows, columns=[*key, "common", "doc_id", "at", "first", "body"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "at"], ignore_index=True)
         group["spans"] = repeated_spans(list(group["body"]))
         return group.loc[group["spans"].map(len) > 0, [*key, "spans"]]
 
+    bodies = stored(_compressed(texts).join(wanted, "doc_id").mapInPandas(
+        cut, "trigger long, phrase long, common boolean, doc_id long, at long, first long, body binary"), "bodies")
     shared = stored(
-        _compressed(texts).join(wanted, "doc_id")
-        .mapInPandas(cut, "trigger long, phrase long, doc_id long, at long, body binary")
+        bodies.where("NOT common").select(*key, "doc_id", "at", "body")
         .groupBy(F.pmod(F.xxhash64("trigger"), F.lit(shards)))
-        .applyInPandas(compare, "trigger long, phrase long, spans array<struct<low:int,high:int>>"), "shared")
+        .applyInPandas(compare, "trigger long, phrase long, spans array<struct<low:int,high:int>>")
+        .unionByName(_spans_of_common_triggers(bodies.where("common"))), "shared")
 
     origins = (repeated.join(shared, key, "left").where("n > 1 OR spans IS NOT NULL")
                .select(*key, F.col("doc_id").alias("origin_doc"), F.col("at").alias("origin_at"), "spans"))

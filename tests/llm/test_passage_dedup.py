@@ -1,5 +1,6 @@
 import hashlib
 
+from skyledger.llm import passage_dedup
 from skyledger.llm.passage_dedup import remove_repeated_passages, run_passage_dedup
 from tests.llm.rows import documents, prose
 from tests.support import data_dir
@@ -35,3 +36,19 @@ def test_odd_documents(spark):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.remaining).hexdigest()) for r in rows}
     assert got == expected(dict(enumerate(texts)))
     assert remove_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_phrases_of_a_common_trigger_are_not_compared_in_one_task(spark, monkeypatch):
+    """A short passage with different surroundings in each text; the texts are made up."""
+    monkeypatch.setattr(passage_dedup, "PHRASES_PER_TRIGGER", 20)
+    passage = prose(0)[:130]
+    texts = [prose(2 * i + 1)[:200] + passage + prose(2 * i + 2)[:200] for i in range(60)]
+    texts += [prose(2 * i + 1)[150:200] + passage + prose(i + 500)[:90] for i in range(20)]
+
+    wanted = expected(dict(enumerate(texts)))
+    found = passage_dedup._spans_of_common_triggers
+    calls = []
+    monkeypatch.setattr(passage_dedup, "_spans_of_common_triggers", lambda b: calls.append(b.count()) or found(b))
+    rows = remove_repeated_passages(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.remaining).hexdigest()) for r in rows} == wanted
+    assert calls[0] > 20
