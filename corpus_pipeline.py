@@ -38,8 +38,14 @@ def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    return docs.select(*COLUMNS).join(link_near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keeps the document with the smallest id of each group of near-duplicates.
+
+    Documents without an id cannot be named in a group, so they all stay as they are.
+    """
+    docs = docs.select(*COLUMNS)
+    named = docs.where("doc_id IS NOT NULL")
+    kept = link_near_duplicates(named).where("kept").select("doc_id")
+    return named.join(kept, "doc_id", "left_semi").select(*COLUMNS).unionByName(docs.where("doc_id IS NULL"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,3 +26,11 @@ def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
         assert docs.count() == 0
+
+
+def test_documents_without_an_id_stay(spark):
+    docs = documents(spark, [prose(0), prose(1), prose(1), prose(2)]).selectExpr(
+        "nullif(doc_id, 3) AS doc_id", "text", "lang", "source", "n_chars")
+    near = corpus_pipeline.keep_one_of_each_group(spark, docs, "").checkpoint()
+    assert {(r.doc_id, r.text) for r in near.collect()} == {(0, prose(0)), (1, prose(1)), (None, prose(2))}
+    assert {r.doc_id for r in corpus_pipeline.pack_sequences(spark, near, "").collect()} == {0, 1, None}
