@@ -78,13 +78,14 @@ class LanguageFilters:
 
 
 def fit_filters(labelled: DataFrame) -> LanguageFilters:
-    """Fit on ``text`` and ``lang``, from a hash-picked sample of each language's documents.
+    """Fit on ``text`` and ``lang``, from a hash-picked sample of each language's distinct texts.
 
     Rows with a null text or language are not used. Each language counts its
     own n-grams in one task; only its most frequent ones reach the driver.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counts = {r.lang: r.texts for r in labelled.groupBy("lang").agg(
+        F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not counts:
         return LanguageFilters.of({})
     scale = 1_000_000
@@ -99,7 +100,8 @@ def fit_filters(labelled: DataFrame) -> LanguageFilters:
         return pd.DataFrame({"lang": [key[0]], "grams": [top.astype(np.uint32).tobytes()]})
 
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(scale)) < share[F.col("lang")])
-    rows = sample.select("lang", "text").groupBy("lang").applyInPandas(frequent, "lang string, grams binary")
+    # Copies of a text are picked together, so one of them stands for all.
+    rows = sample.select("lang", "text").distinct().groupBy("lang").applyInPandas(frequent, "lang string, grams binary")
     return LanguageFilters.of({r.lang: np.frombuffer(r.grams, np.uint32) for r in rows.collect()})
 
 

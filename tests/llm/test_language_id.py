@@ -28,3 +28,10 @@ def test_odd_texts(spark):
     assert [r.lang_pred for r in sorted(rows)] == ["und", "und", "und", "en", "en", "en"]
     assert fit_filters(documents(spark, [])).predict("abc") == ("und", 0.0)
     assert identify_languages(documents(spark, []), filters).count() == 0
+
+
+def test_copies_of_a_text_count_once_in_the_sample(spark):
+    """Without that, the copies alone would use up the sample's size."""
+    copies = spark.range(100).selectExpr("repeat('the cat and the dog ', 10000) AS text", "'en' AS lang")
+    other = spark.range(1).selectExpr("'zyxqwv' AS text", "'en' AS lang")
+    assert fit_filters(copies.union(other).coalesce(1)).predict("zyxqwv") == ("en", 1.0)
