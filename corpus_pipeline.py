@@ -28,8 +28,16 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops failing lines, and documents that the quality rules reject."""
-    return _with_text(line_quality(docs).where("kept"), "clean_text")
+    """Drops failing lines, and documents that the quality rules reject.
+
+    The verdicts are stored before they are used: a filter on them directly
+    would make Spark judge each document anew for every rule.
+    """
+    judged = new_work_folder(spark, "judged-documents")
+    line_quality(docs).select("kept", "clean_text", *COLUMNS).withColumn(
+        "text", F.when(F.col("text").isNotNull(), F.when(F.col("kept"), F.col("clean_text")))
+    ).drop("clean_text").write.parquet(judged)
+    return _with_text(spark.read.parquet(judged).where("kept"), "text")
 
 
 def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
