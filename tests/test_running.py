@@ -3,12 +3,22 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.running import ordered_slices, with_position, with_running
 
 
-def test_running_values_match_a_plain_loop(spark):
+@pytest.fixture()
+def many_slices(spark):
+    """Small partitions stay apart, so that even few rows span several slices."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
+def test_running_values_match_a_plain_loop(spark, many_slices):
     pick = random.Random(1)
     rows = [(pick.choice(["hot"] * 8 + ["a", None]), i, pick.choice([None, 1, 5, 9])) for i in range(2000)]
     df = spark.createDataFrame(rows, "k string, i long, v long").repartition(4)
