@@ -20,7 +20,7 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -101,15 +101,15 @@ class Tokenizers:
 
 @dataclass
 class Aligned:
-    """Several texts' tokens and links, text after text; ``of_*`` hold the text's place."""
+    """Several texts' tokens, text after text. ``*_before`` count what lies before each text's end."""
 
     a: np.ndarray
     b: np.ndarray
+    a_before: np.ndarray
+    b_before: np.ndarray
     group_of_a: np.ndarray
     group_of_b: np.ndarray
     groups_before: np.ndarray
-    a_before: np.ndarray
-    b_before: np.ndarray
     links: np.ndarray
     links_before: np.ndarray
 
@@ -118,31 +118,42 @@ def align(a_ids: list[list[int]], b_ids: list[list[int]], a_sizes: np.ndarray, b
     """Link the tokens of texts that both tokenizers cover byte for byte.
 
     ``links`` pairs the places of overlapping tokens. Between two neighbouring
-    token ends, of either side, lies exactly one pair.
+    token ends, of either side, lies exactly one pair. Ends are marked in one
+    array over all bytes, so running counts of the marks give all places.
     """
     a, b = (np.fromiter((i for ids in side for i in ids), np.int64) for side in (a_ids, b_ids))
     a_before, b_before = (np.cumsum([0] + [len(ids) for ids in side]) for side in (a_ids, b_ids))
     a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
-    ends, common = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends)
+    of_a, of_b = np.zeros((2, int(a_ends[-1]) + 1 if len(a) else 1), bool)
+    of_a[a_ends], of_b[b_ends] = True, True
+    ends, groups = np.flatnonzero(of_a | of_b), np.cumsum(of_a & of_b)
     text_ends = np.concatenate([[0], a_ends])[a_before]
-    links = np.stack([np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)])
-    return Aligned(a, b, np.searchsorted(common, a_ends), np.searchsorted(common, b_ends),
-                   np.searchsorted(common, text_ends, "right"), a_before, b_before, links,
-                   np.searchsorted(ends, text_ends, "right"))
+    links = np.stack([np.cumsum(side)[ends] - side[ends] for side in (of_a, of_b)])
+    return Aligned(a, b, a_before, b_before, groups[a_ends] - (of_a & of_b)[a_ends],
+                   groups[b_ends] - (of_a & of_b)[b_ends], groups[text_ends], links,
+                   np.cumsum(of_a | of_b)[text_ends])
+
+
+@cache
+def _marked_ids(size: int) -> list[str]:
+    """Each id behind a comma, then each behind a bar, then each behind a semicolon."""
+    return [mark + str(i) for mark in ",|;" for i in range(size)]
 
 
 def group_digests(found: Aligned) -> list[str]:
     """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``."""
-    ids = np.concatenate([found.a, found.b])
-    groups = np.concatenate([found.group_of_a, found.group_of_b])
-    side = np.repeat([0, 1], [len(found.a), len(found.b)])
-    order = np.lexsort((side, groups))
-    ids, groups, side = ids[order], groups[order], side[order]
-    new_group = np.diff(groups, prepend=-1) > 0
-    marks = np.where(new_group, ";", np.where(np.diff(side, prepend=0) > 0, "|", ","))
-    written = list(map("".join, zip(marks.tolist(), map(str, ids.tolist()))))
-    starts = (found.a_before + found.b_before).tolist()
-    return [hashlib.sha256("".join(written[s:e])[1:].encode()).hexdigest() if e > s else ""
+    if not len(found.a):
+        return [""] * (len(found.a_before) - 1)
+    size = 1 << int(max(found.a.max(), found.b.max())).bit_length()
+    a_in, b_in = (np.cumsum(np.bincount(g, minlength=found.groups_before[-1])) for g in (found.group_of_a, found.group_of_b))
+    written = np.empty(len(found.a) + len(found.b), np.int64)
+    # A group's A ids follow all earlier groups, and its B ids follow its A ids.
+    written[np.arange(len(found.a)) + np.append(0, b_in)[found.group_of_a]] = (
+        found.a + 2 * size * (np.diff(found.group_of_a, prepend=-1) > 0))
+    written[np.arange(len(found.b)) + a_in[found.group_of_b]] = (
+        found.b + size * (np.diff(found.group_of_b, prepend=-1) > 0))
+    marked, codes, starts = _marked_ids(size), written.tolist(), (found.a_before + found.b_before).tolist()
+    return [hashlib.sha256("".join(map(marked.__getitem__, codes[s:e]))[1:].encode()).hexdigest() if e > s else ""
             for s, e in zip(starts, starts[1:])]
 
 
