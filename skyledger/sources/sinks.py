@@ -1,4 +1,4 @@
-"""Report and raw-table targets: any Spark data source, a folder or a catalog database."""
+"""Report and raw-table targets: any Spark data source, by folder, catalog name or connector table name."""
 
 from __future__ import annotations
 
@@ -13,20 +13,27 @@ from pyspark.sql import types as T
 FLAT_FORMATS = {"csv", "jdbc", "text"}
 
 
+# Options that keep text exact in CSV files: doubled quotes, and spaces as they are.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 @dataclass(frozen=True)
 class Target:
-    """Where tables go: a format with options, and either a folder or a catalog database.
+    """Where tables go: a connector with its options, and how it is told a table's name.
 
     With ``location`` each table is written to ``<location>/<name>``; with
-    ``database`` it is saved as the catalog table ``<database>.<name>``; for
-    ``jdbc`` the table name becomes the ``dbtable`` option. Writes replace the
-    table's contents.
+    ``database`` it is saved as the catalog table ``<database>.<name>``.
+    Without either, the connector itself knows its tables by name, as databases
+    and warehouses do: the name is passed in the option ``table_option``, and all
+    ``options`` reach the connector unchanged. Writes replace a table's contents.
     """
 
     format: str = "parquet"
     location: str | None = None
     database: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    table_option: str = "dbtable"
 
     def _prepared(self, df: DataFrame) -> DataFrame:
         if self.format not in FLAT_FORMATS:
@@ -35,28 +42,25 @@ class Target:
                            if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))
                            else F.col(f.name) for f in df.schema.fields])
 
+    def _options(self) -> dict:
+        return {**(CSV_OPTIONS if self.format == "csv" else {}), **self.options}
+
     def write(self, df: DataFrame, name: str) -> None:
-        writer = self._prepared(df).write.format(self.format).mode("overwrite").options(
-            **self.options)
-        if self.format == "csv":
-            writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
-                      .option("ignoreTrailingWhiteSpace", False))
-        if self.format == "jdbc":
-            writer.option("dbtable", name).save()
-        elif self.database:
+        writer = self._prepared(df).write.format(self.format).mode("overwrite").options(**self._options())
+        if self.database:
             writer.saveAsTable(f"{self.database}.{name}")
-        else:
+        elif self.location:
             writer.save(f"{self.location.rstrip('/')}/{name}")
+        else:
+            writer.option(self.table_option, name).save()
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        reader = spark.read.format(self.format).options(**self.options)
-        if self.format == "csv":
-            reader = reader.option("header", True)
-        if self.format == "jdbc":
-            return reader.option("dbtable", name).load()
         if self.database:
             return spark.table(f"{self.database}.{name}")
-        return reader.load(f"{self.location.rstrip('/')}/{name}")
+        reader = spark.read.format(self.format).options(**self._options())
+        if self.location:
+            return reader.load(f"{self.location.rstrip('/')}/{name}")
+        return reader.option(self.table_option, name).load()
 
 
 def write_tables(target: Target, tables: dict[str, DataFrame], parallel: int = 4) -> None:
@@ -64,8 +68,14 @@ def write_tables(target: Target, tables: dict[str, DataFrame], parallel: int = 4
 
     Each write is its own job; submitting them from a few threads lets the
     scheduler run them side by side instead of one after another. The first
-    failure is raised after the others finish.
+    failure is raised after the others finish. Connectors that know tables by
+    name are called one at a time and in the caller's thread, the only one in
+    which Spark finds connectors written in Python.
     """
+    if not (target.database or target.location):
+        for name, df in tables.items():
+            target.write(df, name)
+        return
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
         futures = [pool.submit(target.write, df, name) for name, df in tables.items()]
         for future in futures:
