@@ -51,37 +51,26 @@ def _key_match(left: DataFrame, right: DataFrame) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in FLIGHT_KEY])
 
 
-def flights_upsert_from_files(flights: DataFrame, flight_files: DataFrame) -> DataFrame:
-    """The flights table after merging parsed delivery rows by flight key.
+def delivered_winners(good: DataFrame) -> DataFrame:
+    """One good delivered row per flight key (nulls equal): that of the greatest (FILE_NAME, LINE_NO)."""
+    return first_per_group(good, FLIGHT_KEY, order=["FILE_NAME", "LINE_NO"],
+                           output=[c for c in FLIGHT_COLUMN_NAMES if c not in FLIGHT_KEY],
+                           descending=True).select(*FLIGHT_COLUMN_NAMES)
+
 
-    Among good rows sharing a key (nulls equal), the greatest (FILE_NAME,
-    LINE_NO) wins; flights rows with a winner's key are replaced by it, all
-    other flights rows stay with their repeats. The pick is an aggregate over
-    structs, and the replacement a null-safe anti join.
+def replace_flights(flights: DataFrame, winners: DataFrame) -> DataFrame:
+    """``flights`` with every row that shares a winner's key replaced by that winner.
+
+    All other rows stay with their repeats. The replacement is a null-safe anti join.
     """
-    parsed = flight_csv_ingest(flight_files)
-    winners = first_per_group(parsed, FLIGHT_KEY, order=["FILE_NAME", "LINE_NO"],
-                              output=[c for c in FLIGHT_COLUMN_NAMES if c not in FLIGHT_KEY],
-                              descending=True)
-    winners = winners.select(*FLIGHT_COLUMN_NAMES)
     keys = winners.select(*FLIGHT_KEY)
     kept = flights.select(*FLIGHT_COLUMN_NAMES).join(keys, _key_match(flights, keys), "left_anti")
     return kept.unionByName(winners)
 
 
-def merge_into_store(spark: SparkSession, flights_path: str, flight_files: DataFrame) -> int:
-    """Merge delivery rows into the flights table stored at ``flights_path``, in place.
-
-    The merged table is first written to a staging folder under the
-    checkpoint root, then copied over the table, so the table is never read
-    and overwritten by one job. Running the same merge again changes nothing.
-    Returns the stored row count.
-    """
-    staging = new_work_folder(spark, "flights_merge")
-    merged = flights_upsert_from_files(spark.read.parquet(flights_path), flight_files)
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(flights_path)
-    return spark.read.parquet(flights_path).count()
+def flights_upsert_from_files(flights: DataFrame, flight_files: DataFrame) -> DataFrame:
+    """The flights table after merging parsed delivery rows by flight key, the latest delivery winning."""
+    return replace_flights(flights, delivered_winners(flight_csv_ingest(flight_files)))
 
 
 def store_partitioned(flights: DataFrame, path: str) -> DataFrame:
@@ -99,12 +88,10 @@ def store_partitioned(flights: DataFrame, path: str) -> DataFrame:
 
 
 def run_flight_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return flight_csv_ingest(FlightTables(spark, folder).flight_files)
-
-
-def run_flights_upsert_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    t = FlightTables(spark, folder)
-    return flights_upsert_from_files(t.flights, t.flight_files)
+    """Append the delivered lines to a flights and a quarantine table; return the good rows."""
+    work = new_work_folder(spark, "flight_csv_ingest")
+    good, _ = ingest_delivered_lines(FlightTables(spark, folder).flight_files, f"{work}/flights", f"{work}/quarantine")
+    return good
 
 
 def run_flights_partitioned_store(spark: SparkSession, folder: str) -> DataFrame:

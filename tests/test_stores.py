@@ -5,7 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from skyledger.plans.ingest import (flight_csv_ingest, flights_upsert_from_files,
-                                    ingest_delivered_lines, merge_into_store, store_partitioned)
+                                    ingest_delivered_lines, store_partitioned)
+from skyledger.plans.refresh import run_flights_upsert_from_files
 from skyledger.sources.tables import FlightTables
 from tests.support import data_dir, spark_rows
 
@@ -27,13 +28,9 @@ def test_partitioned_store_replaces_only_written_partitions(spark, scratch_dir):
 
 def test_merge_in_place_is_idempotent(spark, scratch_dir):
     t = FlightTables(spark, data_dir("odd"))
-    path = os.path.join(scratch_dir, "flights")
-    t.flights.write.parquet(path)
     expected = spark_rows(flights_upsert_from_files(t.flights, t.flight_files))
-    merge_into_store(spark, path, t.flight_files)
-    assert spark_rows(spark.read.parquet(path)) == expected
-    merge_into_store(spark, path, t.flight_files)
-    assert spark_rows(spark.read.parquet(path)) == expected
+    for _ in range(2):
+        assert spark_rows(run_flights_upsert_from_files(spark, data_dir("odd"), scratch_dir)) == expected
 
 
 def test_ingest_appends_good_rows_and_quarantines_bad(spark, scratch_dir):
