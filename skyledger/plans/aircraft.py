@@ -137,10 +137,33 @@ def turnaround_times(flights: DataFrame, tight_minutes: int = 30) -> DataFrame:
                  .alias("late_out_after_late_in")))
 
 
+def delay_root_airports(flights: DataFrame) -> DataFrame:
+    """Late-aircraft minutes by the airport where each chain of late legs began.
+
+    A leg with late-aircraft minutes inherits from the leg before it if the
+    aircraft came in on that leg. Going along an aircraft's day, the latest leg
+    that inherits from none is the root of those that follow.
+    """
+    legs = distinct_tail_rows(flights, ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"])
+    day = Window.partitionBy("TAIL_NUMBER", "YEAR", "MONTH", "DAY").orderBy(
+        "SCHEDULED_DEPARTURE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "LATE_AIRCRAFT_DELAY")
+    late = F.coalesce(F.col("LATE_AIRCRAFT_DELAY") > 0, F.lit(False))
+    inherits = late & F.coalesce(F.col("ORIGIN_AIRPORT") == F.lag("DESTINATION_AIRPORT").over(day), F.lit(False))
+    own_root = F.when(~F.col("_inherits"), F.struct("ORIGIN_AIRPORT"))
+    root = F.last(own_root, ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (legs.withColumn("_inherits", inherits).withColumn("_root", root).where(late)
+            .groupBy(F.col("_root.ORIGIN_AIRPORT").alias("root_airport"))
+            .agg(F.count(F.lit(1)).alias("late_legs"), F.sum("LATE_AIRCRAFT_DELAY").alias("late_aircraft_minutes")))
+
+
 def run_turnaround_times(spark: SparkSession, folder: str) -> DataFrame:
     return turnaround_times(FlightTables(spark, folder).flights)
 
 
+def run_delay_root_airports(spark: SparkSession, folder: str) -> DataFrame:
+    return delay_root_airports(FlightTables(spark, folder).flights)
+
+
 def run_aircraft_rotation_legs(spark: SparkSession, folder: str) -> DataFrame:
     return aircraft_rotation_legs(FlightTables(spark, folder).flights)
 
