@@ -1,10 +1,13 @@
-"""Batch views of the flight-status feed: delivery latency and event sessions."""
+"""Batch views of the flight-status feed: delivery latency, event sessions and the match with flights."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import flight_date
 from skyledger.functions.status import LATE_AFTER_SECONDS, latency_micros, normalized_status
 from skyledger.operators.percentiles import bucketed_nearest_rank
 from skyledger.schema import STATUS_FLIGHT_KEY
@@ -57,6 +60,29 @@ def flight_event_sessions(status: DataFrame, gap_seconds: int = SESSION_GAP_SECO
                       F.col("_last._status").alias("last_status"))
 
 
+def status_flight_reconciliation(flights: DataFrame, *feeds: DataFrame) -> DataFrame:
+    """Every flight of the flights table or the status feeds, with its rows and events on either side.
+
+    Both sides are counted first and then added up by flight. Grouping treats
+    null as equal to null, so no flight is lost for a missing part of its key.
+    """
+    none = F.lit(0).cast("long")
+    rows = (flights.withColumn("FLIGHT_DATE", flight_date()).distinct().groupBy(*STATUS_FLIGHT_KEY)
+            .agg(F.count(F.lit(1)).alias("flights")).withColumn("events", none))
+    events = reduce(DataFrame.unionByName, [f.select(*STATUS_FLIGHT_KEY, "EVENT_ID") for f in feeds])
+    seen = (events.distinct().groupBy(*STATUS_FLIGHT_KEY).agg(F.count("EVENT_ID").alias("events"))
+            .withColumn("flights", none))
+    both = rows.unionByName(seen).groupBy(*STATUS_FLIGHT_KEY).agg(
+        F.sum("flights").alias("flights"), F.sum("events").alias("events"))
+    return both.withColumn("match", F.when(F.col("events") == 0, "flight_only")
+                           .when(F.col("flights") == 0, "events_only").otherwise("both"))
+
+
+def run_status_flight_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = FlightTables(spark, folder)
+    return status_flight_reconciliation(t.flights, t.flight_status, t.table("flight_movements"))
+
+
 def run_feed_latency_stats(spark: SparkSession, folder: str) -> DataFrame:
     return feed_latency_stats(FlightTables(spark, folder).flight_status)
 
@@ -139,3 +165,21 @@ SELECT AIRLINE, FLIGHT_NUMBER, FLIGHT_DATE, ORIGIN_AIRPORT,
 FROM {_DISTINCT_EVENTS}
 GROUP BY AIRLINE, FLIGHT_NUMBER, FLIGHT_DATE, ORIGIN_AIRPORT
 """
+
+# Both sides of each flight, matched by a full join in which null equals null.
+STATUS_FLIGHT_RECONCILIATION_SQL = """
+WITH f AS (
+    SELECT AIRLINE, FLIGHT_NUMBER, try_cast(format('{:04d}-{:02d}-{:02d}', YEAR, MONTH, DAY) AS DATE) AS FLIGHT_DATE,
+        ORIGIN_AIRPORT, count(*) AS n
+    FROM (SELECT DISTINCT * FROM flights) GROUP BY ALL),
+feeds AS (
+    SELECT AIRLINE, FLIGHT_NUMBER, FLIGHT_DATE, ORIGIN_AIRPORT, EVENT_ID FROM flight_status
+    UNION SELECT AIRLINE, FLIGHT_NUMBER, FLIGHT_DATE, ORIGIN_AIRPORT, EVENT_ID FROM flight_movements),
+e AS (SELECT AIRLINE, FLIGHT_NUMBER, FLIGHT_DATE, ORIGIN_AIRPORT, count(*) AS n FROM feeds GROUP BY ALL)
+SELECT coalesce(f.AIRLINE, e.AIRLINE) AS AIRLINE, coalesce(f.FLIGHT_NUMBER, e.FLIGHT_NUMBER) AS FLIGHT_NUMBER,
+    coalesce(f.FLIGHT_DATE, e.FLIGHT_DATE) AS FLIGHT_DATE, coalesce(f.ORIGIN_AIRPORT, e.ORIGIN_AIRPORT) AS ORIGIN_AIRPORT,
+    coalesce(f.n, 0) AS flights, coalesce(e.n, 0) AS events,
+    CASE WHEN e.n IS NULL THEN 'flight_only' WHEN f.n IS NULL THEN 'events_only' ELSE 'both' END AS match
+FROM f FULL JOIN e ON f.AIRLINE IS NOT DISTINCT FROM e.AIRLINE AND f.FLIGHT_NUMBER IS NOT DISTINCT FROM e.FLIGHT_NUMBER
+    AND f.FLIGHT_DATE IS NOT DISTINCT FROM e.FLIGHT_DATE AND f.ORIGIN_AIRPORT IS NOT DISTINCT FROM e.ORIGIN_AIRPORT
+"""

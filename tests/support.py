@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-FLIGHT_TABLES = ["airlines", "airports", "flights", "flight_files", "flight_status"]
+FLIGHT_TABLES = ["airlines", "airports", "flights", "flight_files", "flight_status", "flight_movements"]
 
 
 def data_dir(scale: str) -> str:
