@@ -27,7 +27,12 @@ GRAMS_PER_LANGUAGE = 20_000
 SLOT_BITS = 20
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; signs such as ½ and ² count as word characters but are none."""
+    return any(found[0].isalpha() for found in _WORD_CHARACTER.finditer(text))
 
 
 def grams(text: str) -> np.ndarray:
@@ -67,7 +72,7 @@ class LanguageFilters:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its share of all languages' corrected hits."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not has_letter(text):
             return UNDETERMINED, 0.0
         first, second = _slots(grams(text))
         masks = self.table[first] & self.table[second]

@@ -23,9 +23,9 @@ def test_filters_hold_every_gram_of_their_language():
 
 def test_odd_texts(spark):
     filters = fit_filters(documents(spark, ["the cat and the dog", None]))
-    texts = [None, "", "12 34 _!", "é", "cat", "the " * 100_000]
+    texts = [None, "", "12 34 _!", "½ ² ①", "é", "cat", "the " * 100_000]
     rows = identify_languages(documents(spark, texts).selectExpr("*", "'x' AS score"), filters).collect()
-    assert [r.lang_pred for r in sorted(rows)] == ["und", "und", "und", "en", "en", "en"]
+    assert [r.lang_pred for r in sorted(rows)] == ["und", "und", "und", "und", "en", "en", "en"]
     assert fit_filters(documents(spark, [])).predict("abc") == ("und", 0.0)
     assert identify_languages(documents(spark, []), filters).count() == 0
 
