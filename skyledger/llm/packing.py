@@ -1,26 +1,28 @@
 """Packs documents into token sequences with lexically related neighbours side by side.
 
-A window starts with a seed document. A BM25 index over the tokens of all
-documents returns the unused ones most like it, and they fill the window in
-order of score. A document that does not fit is cut, and its rest seeds another
-window, so windows are full.
-
-The index is stored in blocks. Many seeds at a time are compared with every
-block, and the best of all blocks are merged. The driver keeps a few bytes for
-each document and places the seeds one after another; a seed whose neighbours
-were taken meanwhile asks again. The last few documents are packed in one go.
+A window starts with a seed document. A BM25 index returns the unused documents
+most like it, and they fill the window in order of score. A document that does
+not fit is cut, and its rest seeds another window, so windows are full.
+
+The index is sharded. A tree of splits, fitted on a sample, puts all documents
+into an order in which similar ones stand close together. Each shard holds a
+bounded run of that order and is searched and packed by one task, so the work
+grows in proportion to the number of documents. Term weights and the mean
+length are those of all documents.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +32,15 @@ from skyledger.sources.tables import read_table
 WINDOW = 2048
 END_ID = 1
 K1, B = 1.2, 0.75  # BM25 constants
-NEIGHBOURS = 24
-BLOCK_DOCUMENTS = 2000
-# Seeds that ask at once: at most so many, and one for so many unused documents.
-SEEDS, DOCUMENTS_PER_SEED = 8192, 8
-SEEDS_PER_CHUNK = 1024
-# So few documents are packed without further searches of the stored index.
-LAST_DOCUMENTS = 2000
+# A shard ends at so many documents, or earlier at so many tokens.
+SHARD_DOCUMENTS, SHARD_TOKENS = 4096, 16_000_000
+# Seeds that are compared with a shard at once, and neighbours that a seed fetches at a time.
+SEEDS, NEIGHBOURS = 512, 32
+# The splits are fitted on about so many documents and give 2 ** DEPTH groups.
+SAMPLE_DOCUMENTS, DEPTH, AXES = 8192, 8, 48
 CACHED_WORDS = 700_000
+WORDS_PER_CALL = 2000
+SEPARATOR = "~"
 
 
 class WordTokenizer:
@@ -49,28 +52,51 @@ class WordTokenizer:
         self.inner = Tokenizer.from_file(path)
         if self.inner.get_vocab_size() > 1 << 16:
             raise ValueError("ids must fit 16 bits")
-        self.known: dict[bytes, bytes] = {}
+        self.separator = self._ids(SEPARATOR)
+        self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.inner.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
+
+    def _learn(self, words: list[str]) -> None:
         # "word." and "word," are the word's ids and the mark's: letters and marks never share a piece.
-        marked = [w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalpha()]
-        new = list((words.difference(marked) | {w[:-1] for w in marked} | {b".", b","}).difference(self.known))
-        for word, found in zip(new, self.inner.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u2").tobytes()
+        marked = [w for w in words if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
+        new = list({*words}.difference(marked).union([w[:-1] for w in marked], ".,").difference(self.known))
+        # Many words are encoded in one call, with a separator that none of them holds.
+        plain = [w for w in new if SEPARATOR not in w]
+        for at in range(0, len(plain), WORDS_PER_CALL):
+            some = plain[at:at + WORDS_PER_CALL]
+            ids = self._ids(f" {SEPARATOR} ".join(some))
+            ends = [*np.flatnonzero(ids == self.separator[0]).tolist(), len(ids)]
+            raw = ids.tobytes()
+            self.known.update((w, raw[2 * start:2 * end]) for w, start, end in
+                              zip(some, [0, *(e + 1 for e in ends)], ends, strict=False))
+        self.known.update((w, self._ids(w).tobytes()) for w in new if SEPARATOR in w)
         self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 16-bit numbers."""
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The 16-bit ids of each text."""
         # The vocabulary is lower case, so A-Z can be lowered before the look-up.
-        split = [t.encode().lower().replace(b"\n", b" ").split(b" ") for t in texts]
-        # difference() looks each word up, where "-" would walk through all known words.
-        new = set().union(*split).difference(self.known)
+        lower = pc.replace_substring(pc.ascii_lower(pa.array(texts, pa.large_string())), "\n", " ")
+        split = pc.split_pattern(lower, " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = set().union(*split)
+            new = words
         if new:
             self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        found = [self.known[w] for w in words]
+        ids = np.frombuffer(b"".join(found), "<u2")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 2
+        # Every word of the texts is replaced by its run of ids.
+        code = coded.indices.to_numpy()
+        length = sizes[code]
+        ends = np.cumsum(length)
+        runs = np.repeat((np.cumsum(sizes) - sizes)[code] - (ends - length), length)
+        bounds = np.append(0, ends)[split.offsets.to_numpy()]
+        return np.split(ids[runs + np.arange(len(runs))], bounds[1:-1])
 
 
 @lru_cache(maxsize=1)
@@ -79,16 +105,15 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def token_ids(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (16-bit, with the end id) of every whole text; null counts as empty."""
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, end = _tokenizer(tokenizer_path), np.array([END_ID], "<u2").tobytes()
-        for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            ids = [i + end for at in range(0, len(texts), 500) for i in tokenizer.encode(texts[at:at + 500])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids})
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, "doc_id long, ids binary")
+def encoded(texts: pd.Series, tokenizer_path: str) -> Iterator[np.ndarray]:
+    """The ids of each whole text and the end id; null counts as empty."""
+    tokenizer, waiting, size = _tokenizer(tokenizer_path), [], 0
+    for number, text in enumerate(texts, 1):
+        waiting.append(text or "")
+        size += len(waiting[-1])
+        if size > 8_000_000 or number == len(texts):
+            yield from (np.append(ids, np.array([END_ID], "<u2")) for ids in tokenizer.encode(waiting))
+            waiting, size = [], 0
 
 
 class TermCounts(NamedTuple):
@@ -105,72 +130,109 @@ class TermCounts(NamedTuple):
         return cls(np.array([len(d) for d in documents], np.int64), np.array([len(t) for t, _ in found], np.int64),
                    np.concatenate([t for t, _ in found]).astype(np.int64), np.concatenate([c for _, c in found]))
 
-    def only(self, wanted: np.ndarray) -> "TermCounts":
-        held = np.repeat(wanted, self.sizes)
-        return TermCounts(self.lengths[wanted], self.sizes[wanted], self.terms[held], self.counts[held])
-
 
 class Corpus(NamedTuple):
-    """What BM25 needs to know of all documents: their mean length and the weight of each term."""
+    """What BM25 needs to know of all documents: their number, mean length and the weight of each term."""
 
+    documents: int
     mean_length: float
     rarity: np.ndarray
 
     @classmethod
     def of(cls, documents: int, tokens: int, holders: np.ndarray) -> "Corpus":
-        return cls(tokens / documents, np.log1p((documents - holders + 0.5) / (holders + 0.5)))
+        return cls(documents, tokens / documents, np.log1p((documents - holders + 0.5) / (holders + 0.5)))
+
+    def weights(self, found: TermCounts) -> np.ndarray:
+        """What each term of each document adds to the document's score."""
+        norm = np.repeat(K1 * (1 - B + B * found.lengths / self.mean_length), found.sizes)
+        return self.rarity[found.terms] * found.counts * (K1 + 1) / (found.counts + norm)
+
+
+class SimilarityOrder:
+    """Puts documents into an order in which those with similar terms are close.
+
+    Each document is a point, the weighted sum of random directions that stand
+    for its terms. The points of a sample are halved again and again along the
+    axis on which they differ most. Any document then follows these splits to
+    its group, and has a place along the group's own axis.
+    """
+
+    def __init__(self, sample: TermCounts):
+        self.corpus = Corpus.of(max(1, len(sample.sizes)), max(1, sample.lengths.sum()),
+                                np.bincount(sample.terms, minlength=1 << 16))
+        self.axes = np.zeros((2 ** (DEPTH + 1) - 1, AXES), np.float32)
+        self.middle = np.zeros(len(self.axes), np.float32)
+        points = self._points(sample)
+        groups = {0: np.arange(len(points))}
+        for node in range(len(self.axes)):
+            own = groups.pop(node, np.empty(0, np.int64))
+            if len(own) < 2:
+                continue
+            apart = points[own] - points[own].mean(0)
+            self.axes[node] = np.linalg.eigh(apart.T @ apart)[1][:, -1]
+            along = points[own] @ self.axes[node]
+            self.middle[node] = np.median(along)
+            groups[2 * node + 1], groups[2 * node + 2] = own[along <= self.middle[node]], own[along > self.middle[node]]
+
+    def _points(self, documents: TermCounts) -> np.ndarray:
+        directions, points = _directions(), np.zeros((len(documents.sizes), AXES), np.float32)
+        weights = self.corpus.weights(documents).astype(np.float32)
+        ends = np.cumsum(documents.sizes)
+        for number, (start, end) in enumerate(zip(ends - documents.sizes, ends)):
+            points[number] = weights[start:end] @ directions[documents.terms[start:end]]
+        return points / np.maximum(np.linalg.norm(points, axis=1), 1e-9)[:, None]
+
+    def places(self, documents: TermCounts) -> tuple[np.ndarray, np.ndarray]:
+        """The group of each document and its place there."""
+        points, node = self._points(documents), np.zeros(len(documents.sizes), np.int64)
+        for _ in range(DEPTH):
+            node = 2 * node + 1 + ((points * self.axes[node]).sum(1) > self.middle[node])
+        return node, (points * self.axes[node]).sum(1)
+
+
+@lru_cache(maxsize=1)
+def _directions() -> np.ndarray:
+    return np.random.default_rng(0).standard_normal((1 << 16, AXES), np.float32)
 
 
 class NeighbourIndex:
-    """BM25 over some documents of a corpus, or over a corpus of its own; used documents do not come back."""
+    """BM25 over the documents of a shard."""
 
-    def __init__(self, documents: list[np.ndarray] | TermCounts, corpus: Corpus | None = None):
-        self.own = own = documents if isinstance(documents, TermCounts) else TermCounts.of(documents)
+    def __init__(self, documents: TermCounts, corpus: Corpus | None = None):
+        self.own = own = documents
         corpus = corpus or Corpus.of(len(own.sizes), own.lengths.sum(), np.bincount(own.terms))
-        owner, norm = np.repeat(np.arange(len(own.sizes)), own.sizes), K1 * (1 - B + B * own.lengths / corpus.mean_length)
         order = np.argsort(own.terms, kind="stable")
-        self.docs = owner[order]
-        self.weights = (corpus.rarity[own.terms] * own.counts * (K1 + 1) / (own.counts + norm[owner]))[order]
-        self.terms, self.starts = np.unique(own.terms[order], return_index=True)
-        self.ends = np.append(self.starts[1:], len(order))
-        self.first = np.cumsum(own.sizes) - own.sizes
-        self.unused = np.ones(len(own.sizes), bool)
-
-    def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents by falling score; of equal scores, the first in the index."""
-        score = np.zeros(len(self.unused))
-        for term in np.searchsorted(self.terms, self.own.terms[self.first[seed]:self.first[seed] + self.own.sizes[seed]]):
-            span = slice(self.starts[term], self.ends[term])
-            score[self.docs[span]] += self.weights[span]
-        score[~self.unused] = 0
-        found = np.flatnonzero(score)
-        return found[np.argsort(-score[found], kind="stable")[:NEIGHBOURS]]
-
-    def scores(self, seeds: TermCounts) -> np.ndarray:
-        """The score of every document of the index (columns) for every seed (rows)."""
-        held = self.ends - self.starts
+        self.docs = np.repeat(np.arange(len(own.sizes)), own.sizes)[order]
+        self.weights = corpus.weights(own)[order].astype(np.float32)
+        self.terms, self.starts, self.held = np.unique(own.terms[order], return_index=True, return_counts=True)
         # Terms that many documents hold are multiplied as a matrix, the others added one by one.
-        common = held > len(self.unused) // 50
-        column, position = np.cumsum(common) - 1, np.repeat(np.arange(len(held)), held)
-        weights = np.zeros((common.sum(), len(self.unused)), np.float32)
-        weights[column[position[common[position]]], self.docs[common[position]]] = self.weights[common[position]]
-        at = np.minimum(np.searchsorted(self.terms, seeds.terms), len(self.terms) - 1)
-        known = self.terms[at] == seeds.terms
-        at, owner = at[known], np.repeat(np.arange(len(seeds.sizes)), seeds.sizes)[known]
-        asked = np.zeros((len(seeds.sizes), len(weights)), np.float32)
-        asked[owner[common[at]], column[at[common[at]]]] = 1
-        score = asked @ weights
-        at, owner = at[~common[at]], owner[~common[at]]
+        self.common = self.held > len(own.sizes) // 50
+        self.column = np.cumsum(self.common) - 1
+        term = np.repeat(np.arange(len(self.held)), self.held)
+        often = self.common[term]
+        self.matrix = np.zeros((self.common.sum(), len(own.sizes)), np.float32)
+        self.matrix[self.column[term[often]], self.docs[often]] = self.weights[often]
+
+    def scores(self, seeds: np.ndarray) -> np.ndarray:
+        """The score of every document of the shard (columns) for each seed (rows)."""
+        ends = np.cumsum(self.own.sizes)
+        held = np.concatenate([self.own.terms[ends[s] - self.own.sizes[s]:ends[s]] for s in seeds])
+        at, owner = np.searchsorted(self.terms, held), np.repeat(np.arange(len(seeds)), self.own.sizes[seeds])
+        often = self.common[at]
+        asked = np.zeros((len(seeds), len(self.matrix)), np.float32)
+        asked[owner[often], self.column[at[often]]] = 1
+        score = asked @ self.matrix
+        at, owner = at[~often], owner[~often]
         order = np.argsort(at, kind="stable")
         rare, first = np.unique(at[order], return_index=True)
         for term, who in zip(rare, np.split(owner[order], first[1:])):
-            span = slice(self.starts[term], self.ends[term])
-            score[who[:, None], self.docs[span]] += self.weights[span].astype(np.float32)
+            span = slice(self.starts[term], self.starts[term] + self.held[term])
+            score[who[:, None], self.docs[span]] += self.weights[span]
         return score
 
 
 class Packer:
-    """Places documents into windows, in the order in which seeds and their neighbours come.
+    """Places the documents of a shard into windows.
 
     ``pieces`` are (document, start, length, sequence, offset). ``at`` says how
     much of each document is placed; one that was cut stays unused.
@@ -190,37 +252,38 @@ class Packer:
         if self.filled == self.window:
             self.sequence, self.filled = self.sequence + 1, 0
 
-    def can_fill(self, seed: int, near: np.ndarray) -> bool:
-        """False if the seed's window would stay open because others took its neighbours."""
-        left = near[self.unused[near]]
-        open_end = -(self.filled + self.lengths[seed] - self.at[seed]) % self.window
-        return len(left) == len(near) or (self.lengths[left] - self.at[left]).sum() >= open_end
-
-    def fill(self, seed: int, near: np.ndarray) -> int | None:
-        """Places the seed and fills its last window; returns the document that was cut, if any."""
+    def fill(self, seed: int, score: np.ndarray) -> int | None:
+        """Places the seed and fills its last window by falling score; returns the document that was cut, if any."""
         while self.unused[seed]:
             self._place(seed)
-        left = [int(d) for d in near if self.unused[d]]
-        while left and self.filled:
-            room = self.window - self.filled
-            fits = next((d for d in left if self.lengths[d] - self.at[d] <= room), left[0])
-            left.remove(fits)
-            self._place(fits)
-            if self.unused[fits]:
-                return fits
+        while self.filled and self.unused.any():
+            free = np.flatnonzero(self.unused)
+            if len(free) > NEIGHBOURS:
+                free = free[np.argpartition(-score[free], NEIGHBOURS)[:NEIGHBOURS]]
+            left = free[np.lexsort((free, -score[free]))].tolist()
+            while left and self.filled:
+                room = self.window - self.filled
+                fits = next((d for d in left if self.lengths[d] - self.at[d] <= room), left[0])
+                left.remove(fits)
+                self._place(fits)
+                if self.unused[fits]:
+                    return fits
         return None
 
-    def fill_all(self, index: NeighbourIndex, rows: np.ndarray, cut: list[int]) -> None:
-        """Places all documents of an index, whose numbers are ``rows``; those in ``cut`` come first."""
-        number, waiting = {int(r): i for i, r in enumerate(rows)}, [*rows[::-1].tolist(), *cut[::-1]]
-        while waiting:
-            seed = waiting.pop()
-            if self.unused[seed]:
-                index.unused = self.unused[rows]
-                index.unused[number[seed]] = False
-                rest = self.fill(seed, rows[index.neighbours(number[seed])])
-                if rest is not None:
-                    waiting.append(rest)
+    def fill_all(self, index: NeighbourIndex) -> None:
+        """Places all documents. Rests of cut ones are the next seeds, then the others in their order."""
+        cut: list[int] = []
+        while self.unused.any():
+            free = np.flatnonzero(self.unused)
+            # Few seeds ask at once when few documents are left, as most are taken as neighbours meanwhile.
+            seeds = list(dict.fromkeys([*cut, *free.tolist()]))[:min(SEEDS, 1 + len(free) // 4)]
+            cut = cut[len(seeds):]
+            for seed, score in zip(seeds, index.scores(np.array(seeds))):
+                if self.unused[seed]:
+                    rest = self.fill(seed, score)
+                    if rest is not None:
+                        cut.append(rest)
+            cut = [d for d in dict.fromkeys(cut) if self.unused[d]]
 
     def close(self) -> None:
         """Splits the open window into sequences whose lengths are powers of two, which need no padding."""
@@ -240,153 +303,91 @@ class Packer:
                     size = room
         self.filled = 0
 
-    def take(self) -> list[tuple[int, int, int, int, int]]:
-        """Removes and returns the pieces of all windows but the open one, which may still be split."""
-        done = [p for p in self.pieces if p[3] != self.sequence or not self.filled]
-        self.pieces = self.pieces[len(done):]
-        return done
 
-
-def pack(documents: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
+def pack(documents: TermCounts, corpus: Corpus | None = None, window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that cover every token once.
 
     All sequences are full, except that the tokens left at the end form
     sequences whose lengths are powers of two, which need no padding either.
     """
-    packer = Packer(np.array([len(d) for d in documents]), window)
-    packer.fill_all(NeighbourIndex(documents), np.arange(len(documents)), [])
+    packer = Packer(documents.lengths, window)
+    packer.fill_all(NeighbourIndex(documents, corpus))
     packer.close()
     return packer.pieces
 
 
-_BLOCK = "numbers binary, lengths binary, sizes binary, terms binary, counts binary"
-
-
-def _block(numbers: np.ndarray, found: TermCounts) -> pd.DataFrame:
-    kinds = zip(found, ("<i8", "<i4", "<u2", "<u4"))
-    return pd.DataFrame([[numbers.astype("<i8").tobytes(), *(x.astype(kind).tobytes() for x, kind in kinds)]],
-                        columns=["numbers", *TermCounts._fields])
-
-
-def _read_blocks(rows: Iterable[tuple]) -> Iterator[tuple[np.ndarray, TermCounts]]:
-    for row in rows:
-        lengths, sizes, terms, counts = (np.frombuffer(getattr(row, name), kind).astype(np.int64) for name, kind in
-                                         zip(TermCounts._fields, ("<i8", "<i4", "<u2", "<u4")))
-        yield np.frombuffer(row.numbers, "<i8"), TermCounts(lengths, sizes, terms, counts)
-
-
-class StoredIndex:
-    """The terms of all documents in blocks on shared storage, searched by many seeds at a time."""
-
-    def __init__(self, tokens: DataFrame, folder: str):
-        """``tokens`` has ``row`` (an id whose upper bits name a part) and ``ids``."""
-        self.spark = tokens.sparkSession
-        parts = {r.part: r.n for r in tokens.groupBy(F.shiftright("row", 33).alias("part"))
-                 .agg(F.count(F.lit(1)).alias("n")).collect()}
-        self.offsets, total = {}, 0
-        for part in sorted(parts):
-            self.offsets[part], total = total, total + parts[part]
-        offsets = self.offsets
-
-        def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for at in range(0, len(batch), BLOCK_DOCUMENTS):
-                    some = batch[at:at + BLOCK_DOCUMENTS]
-                    numbers = np.array([offsets[r >> 33] + (r & (1 << 33) - 1) for r in some["row"].tolist()])
-                    yield _block(numbers, TermCounts.of([np.frombuffer(i, "<u2") for i in some["ids"]]))
-
-        tokens.select("row", "ids").mapInPandas(build, _BLOCK).write.parquet(folder)
-        self.blocks = self.spark.read.parquet(folder)
-        self.lengths = np.zeros(total, np.int64)
-        for row in self.blocks.select("numbers", "lengths").toLocalIterator():
-            self.lengths[np.frombuffer(row.numbers, "<i8")] = np.frombuffer(row.lengths, "<i8")
-
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            held = np.zeros(1 << 16, np.int64)
-            for batch in batches:
-                for terms in batch["terms"]:
-                    held += np.bincount(np.frombuffer(terms, "<u2"), minlength=len(held))
-            yield pd.DataFrame({"term": np.flatnonzero(held), "held": held[held > 0]})
-
-        holders = np.zeros(1 << 16, np.int64)
-        for row in (self.blocks.select("terms").mapInPandas(count, "term long, held long")
-                    .groupBy("term").agg(F.sum("held").alias("held")).collect()):
-            holders[row.term] = row.held
-        self.corpus = Corpus.of(max(1, total), self.lengths.sum(), holders)
-
-    def rows(self, numbers: np.ndarray) -> np.ndarray:
-        """The ``row`` ids of documents."""
-        if not len(numbers):
-            return numbers
-        parts, first = (np.array(list(x), np.int64) for x in (self.offsets, self.offsets.values()))
-        at = np.searchsorted(first, numbers, "right") - 1
-        return parts[at] << 33 | numbers - first[at]
-
-    def documents(self, numbers: np.ndarray) -> tuple[np.ndarray, TermCounts]:
-        """The numbers and terms of some documents."""
-        wanted = np.sort(numbers)
-
-        def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for own, found in _read_blocks(batch.itertuples()):
-                    here = np.isin(own, wanted)
-                    if here.any():
-                        yield _block(own[here], found.only(here))
-
-        parts = sorted(_read_blocks(self.blocks.mapInPandas(pick, _BLOCK).collect()), key=lambda part: part[0][0])
-        return np.concatenate([own for own, _ in parts]), TermCounts(*map(np.concatenate, zip(*(f for _, f in parts))))
-
-    def neighbours(self, seeds: np.ndarray, unused: np.ndarray) -> dict[int, np.ndarray]:
-        """For each seed, the unused documents of highest score among all, best first."""
-        numbers, found = self.documents(seeds)
-        chunks = []
-        for at in range(0, len(numbers), SEEDS_PER_CHUNK):
-            here = np.zeros(len(numbers), bool)
-            here[at:at + SEEDS_PER_CHUNK] = True
-            chunks.append((numbers[here], found.only(here)))
-        shared = self.spark.sparkContext.broadcast((chunks, np.packbits(unused), self.corpus))
-
-        def best(score: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            if score.shape[1] > NEIGHBOURS:
-                top = np.argpartition(-score, NEIGHBOURS - 1, axis=1)[:, :NEIGHBOURS]
-                score, docs = np.take_along_axis(score, top, 1), np.take_along_axis(docs, top, 1)
-            order = np.lexsort((docs, -score))
-            return np.take_along_axis(score, order, 1), np.take_along_axis(docs, order, 1)
-
-        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            chunks, bits, corpus = shared.value
-            free, tops = np.unpackbits(bits).astype(bool), {}
-            for batch in batches:
-                for own, found in _read_blocks(batch.itertuples()):
-                    here = free[own]
-                    if not here.any():
-                        continue
-                    own, index = own[here], NeighbourIndex(found.only(here), corpus)
-                    for chunk, (asking, terms) in enumerate(chunks):
-                        score = index.scores(terms)
-                        score[asking[:, None] == own] = -1
-                        top = best(score, np.broadcast_to(own, score.shape))
-                        if chunk in tops:
-                            top = best(*(np.concatenate(x, axis=1) for x in zip(tops[chunk], top)))
-                        tops[chunk] = top
-            for chunk, (score, docs) in tops.items():
-                yield pd.DataFrame({"chunk": [chunk], "score": [score.astype("<f4").tobytes()],
-                                    "docs": [docs.astype("<i8").tobytes()]})
-
-        def merge(group: pd.DataFrame) -> pd.DataFrame:
-            n = len(shared.value[0][group["chunk"].iloc[0]][0])
-            score, docs = best(*(np.concatenate([np.frombuffer(x, kind).reshape(n, -1) for x in group[name]], axis=1)
-                                 for name, kind in (("score", "<f4"), ("docs", "<i8"))))
-            return pd.DataFrame({"chunk": group["chunk"].iloc[:1], "score": [score.tobytes()], "docs": [docs.tobytes()]})
-
-        schema, out = "chunk long, score binary, docs binary", {}
-        for row in self.blocks.mapInPandas(search, schema).groupBy("chunk").applyInPandas(merge, schema).collect():
-            asking = chunks[row.chunk][0]
-            score, docs = (np.frombuffer(x, kind).reshape(len(asking), -1) for x, kind in
-                           ((row.score, "<f4"), (row.docs, "<i8")))
-            out.update((int(seed), d[s > 0]) for seed, s, d in zip(asking, score, docs))
-        shared.unpersist()
-        return out
+def _fit_order(documents: DataFrame, tokenizer_path: str) -> SimilarityOrder:
+    """The order of documents, fitted on a sample of about ``SAMPLE_DOCUMENTS`` of them."""
+    def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _stored([TermCounts.of([ids]) for ids in encoded(batch["text"], tokenizer_path)])
+
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
+    return SimilarityOrder(_read(documents.select("text").sample(share, 0).mapInPandas(terms, _TERMS).toPandas()))
+
+
+_TERMS = "length long, terms binary, counts binary"
+
+
+def _stored(documents: list[TermCounts]) -> pd.DataFrame:
+    return pd.DataFrame({"length": [int(d.lengths[0]) for d in documents],
+                         "terms": [d.terms.astype("<u2").tobytes() for d in documents],
+                         "counts": [d.counts.astype("<u4").tobytes() for d in documents]})
+
+
+def _read(rows: pd.DataFrame) -> TermCounts:
+    terms, counts = (np.frombuffer(b"".join(rows[name]), kind).astype(np.int64)
+                     for name, kind in (("terms", "<u2"), ("counts", "<u4")))
+    return TermCounts(rows["length"].to_numpy(np.int64), rows["terms"].map(len).to_numpy(np.int64) // 2, terms, counts)
+
+
+def store_tokens(documents: DataFrame, tokenizer_path: str, folder: str) -> DataFrame:
+    """Write ``doc_id``, ``ids``, the terms with their counts and the place in the order of every document."""
+    order = documents.sparkSession.sparkContext.broadcast(_fit_order(documents, tokenizer_path))
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = list(encoded(batch["text"], tokenizer_path))
+            out = _stored([TermCounts.of([i]) for i in ids])
+            out["doc_id"], out["ids"] = batch["doc_id"].array, [i.tobytes() for i in ids]
+            out["part"], out["place"] = order.value.places(_read(out))
+            yield out
+
+    (documents.select(F.col("doc_id").cast("long"), "text")
+     .mapInPandas(encode, f"doc_id long, ids binary, {_TERMS}, part long, place double")
+     .withColumn("row", F.monotonically_increasing_id()).write.parquet(folder))
+    return documents.sparkSession.read.parquet(folder)
+
+
+def corpus_of(tokens: DataFrame) -> Corpus:
+    """The statistics of all stored documents."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            held += np.bincount(np.frombuffer(b"".join(batch["terms"]), "<u2"), minlength=len(held))
+        yield pd.DataFrame({"term": np.flatnonzero(held), "held": held[held > 0]})
+
+    holders = np.zeros(1 << 16, np.int64)
+    for row in (tokens.select("terms").mapInPandas(count, "term long, held long")
+                .groupBy("term").agg(F.sum("held").alias("held")).collect()):
+        holders[row.term] = row.held
+    total = tokens.agg(F.count("length").alias("documents"), F.sum("length").alias("tokens")).first()
+    return Corpus.of(max(1, total.documents), total.tokens or 1, holders)
+
+
+def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of a task in runs that keep to the limits of a shard."""
+    waiting, documents, tokens = [], 0, 0
+    for batch in batches:
+        start = 0
+        for at, length in enumerate(batch["length"].tolist()):
+            if documents and (documents == 2 * SHARD_DOCUMENTS or tokens + length > 2 * SHARD_TOKENS):
+                yield pd.concat([*waiting, batch[start:at]], ignore_index=True)
+                waiting, documents, tokens, start = [], 0, 0, at
+            documents, tokens = documents + 1, tokens + length
+        waiting.append(batch[start:])
+    if documents:
+        yield pd.concat(waiting, ignore_index=True)
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -397,49 +398,29 @@ def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     the end id. Repeated rows are packed as often as they come.
     """
     spark = documents.sparkSession
-    work = new_work_folder(spark, "packing")
-    token_ids(documents, tokenizer_path).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{work}/tokens")
-    tokens = spark.read.parquet(f"{work}/tokens")
-    index = StoredIndex(tokens, f"{work}/index")
-    packer, cut = Packer(index.lengths, WINDOW), []
-
-    def store() -> None:
-        number, *columns = np.array(packer.take(), np.int64).reshape(-1, 5).T
-        names = ["row", "start", "length", "sequence_id", "offset"]
-        spark.createDataFrame(pa.table(dict(zip(names, [index.rows(number), *columns])))).write.mode("append").parquet(
-            f"{work}/pieces")
-
-    while (left := int(packer.unused.sum())) > LAST_DOCUMENTS:
-        # Rests of cut documents come first, then the others in their order.
-        cut = [d for d in dict.fromkeys(cut) if packer.unused[d]]
-        asking = min(SEEDS, max(1, left // DOCUMENTS_PER_SEED))
-        seeds = list(dict.fromkeys([*cut, *np.flatnonzero(packer.unused)[:asking].tolist()]))[:asking]
-        near = index.neighbours(np.array(seeds), packer.unused)
-        for seed in seeds:
-            if packer.unused[seed] and packer.can_fill(seed, near[seed]):
-                rest = packer.fill(seed, near[seed])
-                if rest is not None:
-                    cut.append(rest)
-        store()
-    if left:
-        numbers, found = index.documents(np.flatnonzero(packer.unused))
-        packer.fill_all(NeighbourIndex(found, index.corpus), numbers, [d for d in dict.fromkeys(cut) if packer.unused[d]])
-    packer.close()
-    store()
-
-    def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, ids, pieces in zip(batch["doc_id"], batch["ids"], batch["pieces"]):
-                tokens = np.frombuffer(ids, "<u2")
-                rows += [(doc_id, p["start"], p["length"], tokens[p["start"]:p["start"] + p["length"]].astype("<u4").tobytes(),
-                          len(tokens), p["sequence_id"], p["offset"]) for p in pieces]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-
-    pieces = spark.read.parquet(f"{work}/pieces").groupBy("row").agg(
-        F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
-    return tokens.join(pieces, "row").select("doc_id", "ids", "pieces").mapInPandas(
-        slices, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    tokens = store_tokens(documents, tokenizer_path, f"{new_work_folder(spark, 'packing')}/tokens")
+    corpus = corpus_of(tokens)
+    shared = spark.sparkContext.broadcast(corpus)
+    # Ranges come out uneven, so a task may take up to twice a shard's size before it starts another.
+    shards = int(1 + max(corpus.documents / SHARD_DOCUMENTS, corpus.documents * corpus.mean_length / SHARD_TOKENS))
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sequence = TaskContext.get().partitionId() << 40
+        for shard in _shards(batches):
+            found = pack(_read(shard), shared.value)
+            doc, start, length, own, offset = np.array(found, np.int64).reshape(-1, 5).T
+            ids = shard["ids"].tolist()
+            yield pd.DataFrame({
+                "doc_id": shard["doc_id"].array[doc], "start": start, "length": length,
+                "ids": [np.frombuffer(ids[d], "<u2", n, 2 * s).astype("<u4").tobytes()
+                        for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist())],
+                "doc_tokens": shard["length"].to_numpy()[doc], "sequence_id": own + sequence, "offset": offset})
+            sequence += int(own.max()) + 1
+
+    place = ["part", "place", "row"]
+    return (tokens.repartitionByRange(shards, *place).sortWithinPartitions(*place)
+            .select("doc_id", "ids", "length", "terms", "counts").mapInPandas(
+                pieces, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))
 
 
 def packed_pieces(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from skyledger.llm import packing
-from skyledger.llm.packing import NeighbourIndex, WordTokenizer, pack, packed_pieces, run_packing
+from skyledger.llm.packing import Corpus, NeighbourIndex, TermCounts, WordTokenizer, pack, packed_pieces, run_packing
 from tests.llm.rows import documents, prose
 from tests.support import data_dir
 
@@ -50,17 +50,37 @@ def test_word_by_word_ids_are_the_same(path):
     plain = Tokenizer.from_file(path)
     texts = ["It's HIS dog's.  a.b!. c,. (d.) É.x é. ΑΣ. don't, 12. x y\tz\r\n<|endoftext|>. ", "", "\n ."]
     for text, got in zip(texts, WordTokenizer(path).encode(texts)):
-        assert np.frombuffer(got, "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert got.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def terms(*documents):
+    return TermCounts.of([np.array(d) for d in documents])
 
 
 def test_neighbours_share_rare_terms():
-    docs = [np.array(d) for d in ([5, 6, 7, 1], [8, 9, 10, 1], [5, 6, 11, 1], [12, 13, 1])]
-    index = NeighbourIndex(docs)
-    index.unused[0] = False
-    assert index.neighbours(0)[0] == 2
-    index.unused[2] = False
-    assert 2 not in index.neighbours(0)
-    assert sum(p[2] for p in pack(docs, 8)) == 15
+    found = terms([5, 6, 7, 1], [8, 9, 10, 1], [5, 6, 11, 1], [12, 13, 1])
+    assert NeighbourIndex(found).scores(np.array([0]))[0, 1:].argmax() == 1
+    pieces = pack(found, window=8)
+    assert sum(p[2] for p in pieces) == 15
+    assert [p[0] for p in pieces][:2] == [0, 2]
+
+
+def test_scores_are_those_of_the_formula():
+    rng = np.random.default_rng(3)
+    # Some terms are in most documents and some in very few, as both are added up differently.
+    documents = [np.minimum(rng.geometric(0.02, rng.integers(1, 90)), 999) for _ in range(230)]
+    found = TermCounts.of(documents)
+    holders = np.bincount(found.terms, minlength=1000)
+    corpus = Corpus.of(500, 40_000, holders)
+    got = NeighbourIndex(found, corpus).scores(np.arange(0, 230, 7))
+    for row, seed in zip(got, documents[::7]):
+        for score, document in zip(row, documents):
+            want = 0.0
+            for term in set(seed.tolist()) & set(document.tolist()):
+                count = (document == term).sum()
+                rarity = np.log(1 + (500 - holders[term] + 0.5) / (holders[term] + 0.5))
+                want += rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(document) / 80))
+            assert score == pytest.approx(want, rel=1e-4, abs=1e-4)
 
 
 def test_odd_documents(spark, path):
@@ -72,9 +92,8 @@ def test_odd_documents(spark, path):
 
 
 def test_neighbours_come_from_the_whole_corpus(spark, path, monkeypatch):
-    """Related pairs stand far apart among many unrelated texts, and still share a window."""
-    monkeypatch.setattr(packing, "LAST_DOCUMENTS", 20)
-    monkeypatch.setattr(packing, "BLOCK_DOCUMENTS", 50)
+    """Related pairs stand far apart among many unrelated texts and many shards, and still share a window."""
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 300)
     n = 2400
     texts = [prose(i % (n // 2), 250) for i in range(n)]
     rows = packed_pieces(documents(spark, texts), path).collect()
@@ -90,8 +109,5 @@ def test_neighbours_come_from_the_whole_corpus(spark, path, monkeypatch):
 def test_all_terms_of_a_seed_count():
     """One shared rare term weighs less than many shared common ones."""
     common = list(range(100, 160))
-    docs = [np.array(d) for d in [common + list(range(200, 220)), common, [200, 201, 202]] + [[7]] * 3]
-    index = NeighbourIndex(docs)
-    index.unused[0] = False
-    assert index.neighbours(0)[0] == 1
-    assert index.scores(index.own)[0, 1:].argmax() == 0
+    found = terms(common + list(range(200, 220)), common, [200, 201, 202], *[[7]] * 3)
+    assert NeighbourIndex(found).scores(np.array([0]))[0, 1:].argmax() == 0
