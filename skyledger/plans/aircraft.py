@@ -137,6 +137,10 @@ def turnaround_times(flights: DataFrame, tight_minutes: int = 30) -> DataFrame:
                  .alias("late_out_after_late_in")))
 
 
+PROPAGATION_ORDER = ["SCHEDULED_DEPARTURE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT",
+                     "ARRIVAL_DELAY", "DEPARTURE_DELAY"]
+
+
 def delay_root_airports(flights: DataFrame) -> DataFrame:
     """Late-aircraft minutes by the airport where each chain of late legs began.
 
@@ -156,6 +160,30 @@ def delay_root_airports(flights: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("late_legs"), F.sum("LATE_AIRCRAFT_DELAY").alias("late_aircraft_minutes")))
 
 
+def late_aircraft_propagation(flights: DataFrame) -> DataFrame:
+    """How much arrival delay each leg passes on to the aircraft's next leg of the day.
+
+    A leg hands over to the next one if that starts where it ended and both
+    delays are known. The smaller of the two delays was passed on, and the rest
+    of the arrival delay was absorbed on the ground. Early flights pass on nothing.
+    """
+    keys = ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"]
+    day = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in PROPAGATION_ORDER])
+    pairs = distinct_tail_rows(flights, keys).select(
+        *keys, F.row_number().over(day).alias("leg"), F.col("DESTINATION_AIRPORT").alias("airport"),
+        F.lead("ORIGIN_AIRPORT").over(day).alias("_next_origin"), F.col("ARRIVAL_DELAY").alias("arrival_delay"),
+        F.lead("DEPARTURE_DELAY").over(day).alias("next_departure_delay"))
+    late = F.greatest("arrival_delay", F.lit(0))
+    passed = F.greatest(F.least("arrival_delay", "next_departure_delay"), F.lit(0))
+    return (pairs.where("airport = _next_origin AND arrival_delay IS NOT NULL AND next_departure_delay IS NOT NULL")
+            .select(*keys, "leg", "airport", "arrival_delay", "next_departure_delay",
+                    passed.alias("passed_minutes"), (late - passed).alias("absorbed_minutes")))
+
+
+def run_late_aircraft_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    return late_aircraft_propagation(FlightTables(spark, folder).flights)
+
+
 def run_turnaround_times(spark: SparkSession, folder: str) -> DataFrame:
     return turnaround_times(FlightTables(spark, folder).flights)
 
@@ -243,3 +271,18 @@ SELECT ORIGIN_AIRPORT AS airport, AIRLINE, count(*) AS turns, avg(sched) AS avg_
 FROM t WHERE sched >= 0 AND actual >= 0
 GROUP BY 1, 2
 """
+
+LATE_AIRCRAFT_PROPAGATION_SQL = """
+WITH l AS (
+  SELECT TAIL_NUMBER, YEAR, MONTH, DAY, CAST(row_number() OVER w AS INTEGER) AS leg, DESTINATION_AIRPORT AS airport,
+         lead(ORIGIN_AIRPORT) OVER w AS next_origin, ARRIVAL_DELAY AS arrival_delay,
+         lead(DEPARTURE_DELAY) OVER w AS next_departure_delay
+  FROM (SELECT DISTINCT * FROM flights WHERE TAIL_NUMBER IS NOT NULL)
+  WINDOW w AS (PARTITION BY TAIL_NUMBER, YEAR, MONTH, DAY ORDER BY """ + ", ".join(
+    f"{c} NULLS FIRST" for c in PROPAGATION_ORDER) + """)
+)
+SELECT TAIL_NUMBER, YEAR, MONTH, DAY, leg, airport, arrival_delay, next_departure_delay,
+       greatest(0, least(arrival_delay, next_departure_delay)) AS passed_minutes,
+       greatest(0, arrival_delay) - greatest(0, least(arrival_delay, next_departure_delay)) AS absorbed_minutes
+FROM l WHERE airport = next_origin AND arrival_delay IS NOT NULL AND next_departure_delay IS NOT NULL
+"""

@@ -83,6 +83,32 @@ def run_status_flight_reconciliation(spark: SparkSession, folder: str) -> DataFr
     return status_flight_reconciliation(t.flights, t.flight_status, t.table("flight_movements"))
 
 
+def delay_notice_accuracy(status: DataFrame) -> DataFrame:
+    """Per carrier and whole hours of notice, how far announced delays were from the actual ones.
+
+    A flight's outcome is its last departure event. Notices that came at or
+    after it, and flights without a known departure delay, are left out. The
+    error is positive where the announced delay was too small.
+    """
+    events = (status.where(normalized_status().isin("DELAYED", "DEPARTED")).dropDuplicates(["EVENT_ID"])
+              .select(*STATUS_FLIGHT_KEY, normalized_status().alias("_status"), "EVENT_ID",
+                      F.unix_micros("EVENT_TIME").alias("_time"), "DELAY_MINUTES"))
+    outcome = (events.where("_status = 'DEPARTED'").groupBy(*STATUS_FLIGHT_KEY)
+               .agg(F.max(F.struct("_time", "EVENT_ID", F.col("DELAY_MINUTES").alias("delay"))).alias("_outcome")))
+    notices = events.where("_status = 'DELAYED' AND DELAY_MINUTES IS NOT NULL")
+    error = F.col("_outcome.delay") - F.col("DELAY_MINUTES")
+    hours = F.floor((F.col("_outcome._time") - F.col("_time")) / (3600 * 1_000_000))
+    return (notices.join(outcome, STATUS_FLIGHT_KEY)
+            .where("_time < _outcome._time AND _outcome.delay IS NOT NULL")
+            .groupBy("AIRLINE", hours.alias("notice_hours"))
+            .agg(F.count(F.lit(1)).alias("notices"), F.avg(error).alias("mean_error"),
+                 F.avg(F.abs(error)).alias("mean_absolute_error")))
+
+
+def run_delay_notice_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return delay_notice_accuracy(FlightTables(spark, folder).flight_status)
+
+
 def run_feed_latency_stats(spark: SparkSession, folder: str) -> DataFrame:
     return feed_latency_stats(FlightTables(spark, folder).flight_status)
 
@@ -183,3 +209,21 @@ SELECT coalesce(f.AIRLINE, e.AIRLINE) AS AIRLINE, coalesce(f.FLIGHT_NUMBER, e.FL
 FROM f FULL JOIN e ON f.AIRLINE IS NOT DISTINCT FROM e.AIRLINE AND f.FLIGHT_NUMBER IS NOT DISTINCT FROM e.FLIGHT_NUMBER
     AND f.FLIGHT_DATE IS NOT DISTINCT FROM e.FLIGHT_DATE AND f.ORIGIN_AIRPORT IS NOT DISTINCT FROM e.ORIGIN_AIRPORT
 """
+
+DELAY_NOTICE_ACCURACY_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (EVENT_ID) EVENT_ID, AIRLINE, FLIGHT_NUMBER, FLIGHT_DATE, ORIGIN_AIRPORT, EVENT_TIME,
+         DELAY_MINUTES, upper(trim(STATUS, ' ')) AS status
+  FROM flight_status
+), o AS (
+  SELECT * FROM e WHERE status = 'DEPARTED' QUALIFY row_number() OVER (
+    PARTITION BY AIRLINE, FLIGHT_NUMBER, FLIGHT_DATE, ORIGIN_AIRPORT ORDER BY EVENT_TIME DESC, EVENT_ID DESC) = 1
+)
+SELECT n.AIRLINE, (epoch_us(o.EVENT_TIME) - epoch_us(n.EVENT_TIME)) // 3600000000 AS notice_hours, count(*) AS notices,
+       avg(o.DELAY_MINUTES - n.DELAY_MINUTES) AS mean_error,
+       avg(abs(o.DELAY_MINUTES - n.DELAY_MINUTES)) AS mean_absolute_error
+FROM e n JOIN o USING (AIRLINE, FLIGHT_NUMBER, FLIGHT_DATE, ORIGIN_AIRPORT)
+WHERE n.status = 'DELAYED' AND n.DELAY_MINUTES IS NOT NULL AND o.DELAY_MINUTES IS NOT NULL
+  AND n.EVENT_TIME < o.EVENT_TIME
+GROUP BY 1, 2
+"""

@@ -2,8 +2,8 @@
 
 import pytest
 
-from skyledger.plans import (aircraft, cancellations, performance, quality, routes, title_reports,
-                             traffic)
+from skyledger.plans import (aircraft, cancellations, deliveries, performance, quality, routes, star_schema,
+                             status_feed, title_reports, traffic)
 from tests.support import assert_matches_sql, data_dir
 
 CASES = [
@@ -70,6 +70,10 @@ CASES = [
     ("flight_duplicates", quality.run_flight_duplicates, quality.FLIGHT_DUPLICATES_SQL),
     ("flight_record_checks", quality.run_flight_record_checks, quality.FLIGHT_RECORD_CHECKS_SQL),
     ("column_null_profile", quality.run_column_null_profile, quality.COLUMN_NULL_PROFILE_SQL),
+    ("delivery_header_drift", deliveries.run_delivery_header_drift, deliveries.DELIVERY_HEADER_DRIFT_SQL),
+    ("late_aircraft_propagation", aircraft.run_late_aircraft_propagation, aircraft.LATE_AIRCRAFT_PROPAGATION_SQL),
+    ("delay_notice_accuracy", status_feed.run_delay_notice_accuracy, status_feed.DELAY_NOTICE_ACCURACY_SQL),
+    ("flights_star_schema", star_schema.run_flights_star_schema, star_schema.FLIGHTS_STAR_SCHEMA_SQL),
 ]
 
 
