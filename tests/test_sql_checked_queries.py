@@ -2,8 +2,8 @@
 
 import pytest
 
-from skyledger.plans import (aircraft, cancellations, deliveries, performance, quality, routes, star_schema,
-                             status_feed, title_reports, traffic)
+from skyledger.plans import (aircraft, cancellations, deliveries, lateness, performance, quality, repair, routes,
+                             star_schema, status_feed, title_reports, traffic)
 from tests.support import assert_matches_sql, data_dir
 
 CASES = [
@@ -74,6 +74,9 @@ CASES = [
     ("late_aircraft_propagation", aircraft.run_late_aircraft_propagation, aircraft.LATE_AIRCRAFT_PROPAGATION_SQL),
     ("delay_notice_accuracy", status_feed.run_delay_notice_accuracy, status_feed.DELAY_NOTICE_ACCURACY_SQL),
     ("flights_star_schema", star_schema.run_flights_star_schema, star_schema.FLIGHTS_STAR_SCHEMA_SQL),
+    ("carrier_lateness_adjusted", lateness.run_carrier_lateness_adjusted, lateness.CARRIER_LATENESS_ADJUSTED_SQL),
+    ("departure_delay_features", lateness.run_departure_delay_features, lateness.DEPARTURE_DELAY_FEATURES_SQL),
+    ("mislabelled_flight_repair", repair.run_mislabelled_flight_repair, repair.MISLABELLED_FLIGHT_REPAIR_SQL),
 ]
 
 
