@@ -1,37 +1,31 @@
 """Overdue arrivals: flights that departed and were not heard of for twelve hours.
 
-Each flight keeps its latest departure and the arrivals after it as state, and
-a timer on event time raises the alert. An arrival that comes in late, or a later
-departure, withdraws it. Changes are logged, and the alerts in force are the
-newest entry of each flight.
-
-Spark drops rows that are older than the clock of a timed stream, but here an
-event counts however late it comes. So the clock has rows of its own: every
-event moves it, and only those rows carry the time that Spark compares.
+The stream keeps each flight's latest departure and its arrivals as aggregates.
+Every micro-batch then looks at the flights it touched and at those still
+waiting: an alert is raised once any event of the feed is more than twelve hours
+past the departure. An arrival that comes in late, or a later departure,
+withdraws it. Changes are logged, and the alerts in force are the newest entry
+of each flight. No event is too late to count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skyledger.functions.status import normalized_status
 from skyledger.schema import STATUS_FLIGHT_KEY
 from skyledger.session import new_work_folder
-from skyledger.streaming.sinks import BATCH_COLUMN, await_completion, read_latest, update_log
+from skyledger.streaming.sinks import BATCH_COLUMN, await_completion, read_latest
 from skyledger.streaming.status import status_stream
 
-WAIT_MICROS = 12 * 3600 * 1_000_000
-# Clock rows need some group; a few of them keep one task from getting all.
-CLOCK_GROUPS = 64
+WAIT = dt.timedelta(hours=12)
 
 ALERT_COLUMNS = [*STATUS_FLIGHT_KEY, "departed_time"]
-CHANGES = "AIRLINE string, FLIGHT_NUMBER int, FLIGHT_DATE date, ORIGIN_AIRPORT string, departed_micros long, overdue boolean"
 LOG_SCHEMA = T.StructType([
     T.StructField("AIRLINE", T.StringType()), T.StructField("FLIGHT_NUMBER", T.IntegerType()),
     T.StructField("FLIGHT_DATE", T.DateType()), T.StructField("ORIGIN_AIRPORT", T.StringType()),
@@ -39,48 +33,69 @@ LOG_SCHEMA = T.StructType([
     T.StructField(BATCH_COLUMN, T.LongType())])
 
 
-def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update one flight and report if its alert is raised, changed or withdrawn."""
-    departed, arrivals, reported = state.get if state.exists else (None, [], None)
-    for batch in batches:
-        rows = batch[batch["departure"].notna()]
-        times = rows["micros"]
-        departed = max([t for t in (departed, *times[rows["departure"].astype(bool)]) if t is not None], default=None)
-        arrivals = arrivals + times[~rows["departure"].astype(bool)].tolist()
-    if departed is None and not arrivals:
-        return
-    # An arrival before the latest departure can never matter again.
-    arrivals = sorted({int(t) for t in arrivals if departed is None or t >= departed})
-    overdue = None
-    if departed is not None and not any(t <= departed + WAIT_MICROS for t in arrivals):
-        due = int(departed + WAIT_MICROS) // 1000
-        if due < state.getCurrentWatermarkMs():
-            overdue = int(departed)
-        else:
-            state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-    state.update((None if departed is None else int(departed), arrivals, overdue))
-    if overdue != reported:
-        yield pd.DataFrame([(*key[:4], overdue if overdue is not None else reported, overdue is not None)],
-                           columns=[*STATUS_FLIGHT_KEY, "departed_micros", "overdue"])
-
-
-def overdue_changes(stream: DataFrame) -> DataFrame:
-    """Every alert that the status events in ``stream`` raise, move or withdraw, as it happens."""
-    status, micros = normalized_status(), F.unix_micros("EVENT_TIME")
-    departure = F.when(status == "DEPARTED", True).when(status.isin("ARRIVED", "DIVERTED"), False)
-    key = [F.col(c) for c in STATUS_FLIGHT_KEY]
-    event = F.struct(*key, F.lit(None).cast("int").alias("clock"), departure.alias("departure"), micros.alias("micros"),
-                     F.lit(None).cast("timestamp").alias("now"))
-    tick = F.struct(*[F.lit(None).cast(t).alias(c) for c, t in zip(STATUS_FLIGHT_KEY, ("string", "int", "date", "string"))],
-                    F.pmod(F.xxhash64("EVENT_ID"), F.lit(CLOCK_GROUPS)).cast("int").alias("clock"),
-                    F.lit(None).cast("boolean").alias("departure"), F.lit(None).cast("long").alias("micros"),
-                    F.col("EVENT_TIME").alias("now"))
-    rows = (stream.select(F.explode(F.when(departure.isNotNull(), F.array(event, tick)).otherwise(F.array(tick))).alias("r"))
-            .select("r.*").withWatermark("now", "0 seconds"))
-    changes = rows.groupBy(*STATUS_FLIGHT_KEY, "clock").applyInPandasWithState(
-        _watch, CHANGES, "departed long, arrivals array<long>, reported long", "update",
-        GroupStateTimeout.EventTimeTimeout)
-    return changes.select(*STATUS_FLIGHT_KEY, F.timestamp_micros("departed_micros").alias("departed_time"), "overdue")
+def unanswered_departures(stream: DataFrame) -> DataFrame:
+    """Each flight with its latest departure, null if an arrival followed in time, and its newest event time."""
+    status, departed = normalized_status(), F.col("_departed")
+    flights = stream.groupBy(*STATUS_FLIGHT_KEY).agg(
+        F.max(F.when(status == "DEPARTED", F.col("EVENT_TIME"))).alias("_departed"),
+        F.collect_set(F.when(status.isin("ARRIVED", "DIVERTED"), F.col("EVENT_TIME"))).alias("_arrivals"),
+        F.max("EVENT_TIME").alias("newest"))
+    answered = F.exists("_arrivals", lambda t: t.between(departed, departed + WAIT))
+    return flights.select(*STATUS_FLIGHT_KEY, F.when(~answered, departed).alias("departed_time"), "newest")
+
+
+def alert_changes(touched: DataFrame, waiting: DataFrame, alerts: DataFrame, clock: DataFrame
+                  ) -> tuple[DataFrame, DataFrame]:
+    """The alerts to raise, move or withdraw at the time of ``clock``, and the flights that go on waiting.
+
+    ``alerts`` is the log so far. What is known of a flight is brought together
+    by grouping, which treats null as equal to null.
+    """
+    state, alert = "struct<touched:boolean,departed:timestamp>", f"struct<{BATCH_COLUMN}:bigint,departed:timestamp>"
+
+    def known(flights: DataFrame, is_touched: bool) -> DataFrame:
+        return flights.select(*STATUS_FLIGHT_KEY, F.struct(F.lit(is_touched), "departed_time").cast(state).alias("state"),
+                              F.lit(None).cast(alert).alias("alert"))
+
+    logged = alerts.select(*STATUS_FLIGHT_KEY, F.lit(None).cast(state).alias("state"), F.struct(
+        BATCH_COLUMN, F.when(F.col("overdue"), F.col("departed_time"))).cast(alert).alias("alert"))
+    flights = (known(touched, True).unionByName(known(waiting, False)).unionByName(logged)
+               .groupBy(*STATUS_FLIGHT_KEY).agg(F.max("state").alias("state"), F.max("alert").alias("alert"))
+               .where("state IS NOT NULL").crossJoin(F.broadcast(clock)))
+    departed, reported = F.col("state.departed"), F.col("alert.departed")
+    due = departed + WAIT < F.col("clock")
+    overdue = F.when(due, departed)
+    changes = flights.where(~overdue.eqNullSafe(reported)).select(
+        *STATUS_FLIGHT_KEY, F.coalesce(overdue, reported).alias("departed_time"), overdue.isNotNull().alias("overdue"))
+    return changes, flights.where(~due).select(*STATUS_FLIGHT_KEY, departed.alias("departed_time"))
+
+
+def alert_writer(work: str) -> Callable[[DataFrame, int], None]:
+    """Logs the changed alerts of each micro-batch under ``work``; a batch that runs again replaces its own entries."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def stored(table: DataFrame, name: str) -> DataFrame:
+            folder = f"{work}/{name}/{BATCH_COLUMN}={batch_id}"
+            table.write.mode("overwrite").parquet(folder)
+            return spark.read.schema(table.schema).parquet(folder)
+
+        def before(name: str, like: DataFrame) -> DataFrame:
+            if not batch_id:
+                return like.limit(0)
+            return spark.read.schema(like.schema).parquet(f"{work}/{name}/{BATCH_COLUMN}={batch_id - 1}")
+
+        touched = stored(batch, "touched")
+        newest = touched.select(F.col("newest").alias("clock"))
+        clock = stored(newest.unionByName(before("clock", newest)).agg(F.max("clock").alias("clock")), "clock")
+        alerts = (spark.read.schema(LOG_SCHEMA).option("basePath", f"{work}/alerts")
+                  .parquet(f"{work}/alerts/{BATCH_COLUMN}=*").where(F.col(BATCH_COLUMN) < batch_id)
+                  if batch_id else spark.createDataFrame([], LOG_SCHEMA))
+        changes, waiting = alert_changes(touched, before("waiting", touched.select(*ALERT_COLUMNS)), alerts, clock)
+        stored(waiting, "waiting")
+        stored(changes.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), "alerts")
+
+    return write_batch
 
 
 def alerts_in_force(spark: SparkSession, log: str) -> DataFrame:
@@ -95,7 +110,9 @@ def run_overdue_arrivals(spark: SparkSession, folder: str, work: str | None = No
     A run on the same ``work`` folder goes on where the last one stopped.
     """
     work = work or new_work_folder(spark, "overdue_arrivals")
-    await_completion(update_log(overdue_changes(status_stream(spark, folder)), f"{work}/alerts", f"{work}/checkpoint"))
+    await_completion(unanswered_departures(status_stream(spark, folder)).writeStream.outputMode("update")
+                     .option("checkpointLocation", f"{work}/checkpoint").foreachBatch(alert_writer(work))
+                     .trigger(availableNow=True).start())
     return alerts_in_force(spark, f"{work}/alerts")
 
 

@@ -33,5 +33,21 @@ def test_alerts_come_and_go_over_restarts(spark, scratch_dir):
     assert deliver((3, "DEPARTED", 4)) == {2: 10, 4: 0}
 
 
+def test_alerts_are_exact_to_the_microsecond_and_logged_once(spark, scratch_dir):
+    feed, work = os.path.join(scratch_dir, "flight_status.parquet"), os.path.join(scratch_dir, "work")
+
+    def deliver(event_id, number, status, time):
+        spark.createDataFrame([(event_id, START.date(), "AA", number, "JFK", "LAX", status, time, time, None, None, None, None, "ops")],
+                              STATUS_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        return [r.FLIGHT_NUMBER for r in run_overdue_arrivals(spark, scratch_dir, work).collect()]
+
+    end = START + dt.timedelta(hours=12)
+    assert deliver(1, 1, "DEPARTED", START) == deliver(2, 2, "DELAYED", end) == []
+    assert deliver(3, 2, "DELAYED", end + dt.timedelta(microseconds=1)) == [1]
+    # A message sent again changes no alert, so it adds no entry.
+    assert deliver(1, 1, "DEPARTED", START) == [1]
+    assert spark.read.parquet(f"{work}/alerts").count() == 1
+
+
 def test_matches_the_whole_feed_at_once(spark):
     assert_matches_sql(run_overdue_arrivals(spark, data_dir("sf0.001")), OVERDUE_ARRIVALS_SQL, data_dir("sf0.001"))
