@@ -65,9 +65,12 @@ def status_flight_reconciliation(flights: DataFrame, *feeds: DataFrame) -> DataF
 
     Both sides are counted first and then added up by flight. Grouping treats
     null as equal to null, so no flight is lost for a missing part of its key.
+    Wide rows are dealt out by flight before repeats are dropped, so that no
+    task gathers all distinct rows of a large file in memory.
     """
     none = F.lit(0).cast("long")
-    rows = (flights.withColumn("FLIGHT_DATE", flight_date()).distinct().groupBy(*STATUS_FLIGHT_KEY)
+    rows = (flights.withColumn("FLIGHT_DATE", flight_date()).repartition(*STATUS_FLIGHT_KEY).distinct()
+            .groupBy(*STATUS_FLIGHT_KEY)
             .agg(F.count(F.lit(1)).alias("flights")).withColumn("events", none))
     events = reduce(DataFrame.unionByName, [f.select(*STATUS_FLIGHT_KEY, "EVENT_ID") for f in feeds])
     seen = (events.distinct().groupBy(*STATUS_FLIGHT_KEY).agg(F.count("EVENT_ID").alias("events"))

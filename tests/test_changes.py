@@ -35,6 +35,12 @@ def test_changes_bring_a_copy_up_to_date(spark):
     assert {tuple(r) for r in found} == expected and expected
 
 
+def test_wide_rows_are_dealt_out_before_repeats_are_dropped(spark, capsys):
+    run_status_flight_reconciliation(spark, data_dir("sf0.001")).explain()
+    above_flights = capsys.readouterr().out.split("FileScan")[0].splitlines()[::-1]
+    assert "Exchange" in next(line for line in above_flights if "Exchange" in line or "Aggregate" in line)
+
+
 def test_every_flight_of_either_side_is_matched(spark):
     for scale in ("sf0.001", "odd"):
         assert_matches_sql(run_status_flight_reconciliation(spark, data_dir(scale)),
