@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_digest(columns: dict[str, str]) -> Column:
+    """128 bits that tell rows apart by the given columns, each cast to its type; null differs from any value."""
+    values = [F.col(c).cast(kind) for c, kind in columns.items()]
+    # The hash passes over nulls, so their places are hashed as well.
+    places = [F.isnull(c) for c in columns]
+    return F.struct(F.xxhash64(*values, *places).alias("a"), F.xxhash64(F.lit(1), *values, *places).alias("b"))
+
+
 def changed_rows(before: DataFrame, after: DataFrame, unchanged: bool = False) -> DataFrame:
     """Each distinct row with ``copies_before`` and ``copies_after``, if they differ or ``unchanged`` is set.
 

@@ -11,10 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.compare import changed_rows
+from skyledger.operators.compare import changed_rows, row_digest
 from skyledger.plans.core_reports import monthly_flight_counts
 from skyledger.plans.ingest import FLIGHT_KEY, delivered_winners, replace_flights
-from skyledger.schema import FLIGHT_COLUMN_NAMES
+from skyledger.schema import FLIGHT_COLUMN_NAMES, FLIGHT_COLUMNS
 from skyledger.session import new_work_folder
 from skyledger.sources.delivery import good_rows, parse_lines
 from skyledger.sources.tables import FlightTables
@@ -66,13 +66,25 @@ def store_changes(flights: DataFrame, flight_files: DataFrame) -> tuple[DataFram
     return winners, spark.read.parquet(f"{work}/changes")
 
 
+def is_merged(updated: DataFrame, flights: DataFrame, winners: DataFrame) -> bool:
+    """Whether ``updated`` holds each row as often as ``flights`` merged with ``winners``.
+
+    Rows are compared by digests, so that whole rows need not be sorted or shuffled.
+    """
+    def digests(rows: DataFrame) -> DataFrame:
+        return rows.select(*FLIGHT_KEY, row_digest(dict(FLIGHT_COLUMNS)).alias("digest"))
+
+    merged = replace_flights(digests(flights), digests(winners), ["digest"])
+    return changed_rows(merged, digests(updated).select("digest")).isEmpty()
+
+
 def run_flights_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Store the changes that the delivered files make, and prove them on a copy of the flights table."""
     t = FlightTables(spark, folder)
     winners, changes = store_changes(t.flights, t.flight_files)
     copy = f"{new_work_folder(spark, 'flights_copy')}/updated"
     apply_changes(t.flights, changes).write.parquet(copy)
-    if not changed_rows(replace_flights(t.flights, winners), spark.read.parquet(copy)).isEmpty():
+    if not is_merged(spark.read.parquet(copy), t.flights, winners):
         raise RuntimeError("the updated copy differs from the merged flights")
     return changes
 

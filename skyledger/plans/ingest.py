@@ -58,14 +58,15 @@ def delivered_winners(good: DataFrame) -> DataFrame:
                            descending=True).select(*FLIGHT_COLUMN_NAMES)
 
 
-def replace_flights(flights: DataFrame, winners: DataFrame) -> DataFrame:
+def replace_flights(flights: DataFrame, winners: DataFrame, columns: list[str] = FLIGHT_COLUMN_NAMES) -> DataFrame:
     """``flights`` with every row that shares a winner's key replaced by that winner.
 
     All other rows stay with their repeats. The replacement is a null-safe anti join.
+    Both tables need the key and ``columns``, which are returned.
     """
     keys = winners.select(*FLIGHT_KEY)
-    kept = flights.select(*FLIGHT_COLUMN_NAMES).join(keys, _key_match(flights, keys), "left_anti")
-    return kept.unionByName(winners)
+    kept = flights.select(*{*FLIGHT_KEY, *columns}).join(keys, _key_match(flights, keys), "left_anti")
+    return kept.select(*columns).unionByName(winners.select(*columns))
 
 
 def flights_upsert_from_files(flights: DataFrame, flight_files: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Changes that a delivery makes, and the match of flights with their events."""
 
 from skyledger.operators.compare import changed_rows
-from skyledger.plans.changes import apply_changes, flights_change_feed, report_restatements
+from skyledger.plans.changes import apply_changes, flights_change_feed, is_merged, report_restatements
 from skyledger.plans.core_reports import monthly_flights
 from skyledger.plans.ingest import FLIGHT_KEY, replace_flights
 from skyledger.plans.status_feed import STATUS_FLIGHT_RECONCILIATION_SQL, run_status_flight_reconciliation
@@ -35,6 +35,19 @@ def test_changes_bring_a_copy_up_to_date(spark):
     assert {tuple(r) for r in found} == expected and expected
 
 
+def test_an_updated_copy_is_proved_by_digests(spark):
+    def flights(*rows):
+        # Made-up flights: number, minutes of system delay, minutes of security delay.
+        wanted = [{"YEAR": 2015, "FLIGHT_NUMBER": n, "AIR_SYSTEM_DELAY": a, "SECURITY_DELAY": b} for n, a, b in rows]
+        return spark.createDataFrame([tuple(r.get(c) for c in FLIGHT_COLUMN_NAMES) for r in wanted], FLIGHTS_SCHEMA)
+
+    before, winners = flights((1, 5, None), (1, 5, None), (2, 3, 4)), flights((2, 9, None))
+    assert is_merged(flights((2, 9, None), (1, 5, None), (1, 5, None)), before, winners)
+    assert not is_merged(flights((2, 9, None), (1, 5, None)), before, winners)
+    assert not is_merged(flights((2, None, 9), (1, 5, None), (1, 5, None)), before, winners)
+    assert not is_merged(before, before, winners)
+
+
 def test_wide_rows_are_dealt_out_before_repeats_are_dropped(spark, capsys):
     run_status_flight_reconciliation(spark, data_dir("sf0.001")).explain()
     above_flights = capsys.readouterr().out.split("FileScan")[0].splitlines()[::-1]
