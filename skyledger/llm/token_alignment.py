@@ -1,7 +1,8 @@
 """Alignment of two tokenizers over a corpus: where tokens overlap, and how usual each pair is.
 
 Each document is encoded by both tokenizers, and tokens that share bytes are
-linked. How many documents link a pair of ids is counted outside memory: every
+linked. Neither tokenizer joins words, so a word is encoded and aligned once and
+its result serves all places where it stands. How many documents link a pair of ids is counted outside memory: every
 encoding task writes its records (pair, document, links) as compressed runs,
 split by the first tokenizer's id and sorted by pair. Counting tasks merge the
 runs of a part with a heap and see each pair once, in order of its first id, so
@@ -18,9 +19,11 @@ import hashlib
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache, cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,6 +40,9 @@ RUNS_AT_ONCE = 32
 RUN_DOCUMENTS = 4096
 RUN_BYTES = 16_000_000
 TEXTS_AT_ONCE = 256
+WORDS_AT_ONCE = 500
+# A task forgets the words it knows when they are more than this, in number or in characters.
+KNOWN_WORDS, KNOWN_CHARACTERS = 150_000, 8_000_000
 ID_BITS = 20
 
 DOCUMENT_COLUMNS = ("run long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, "
@@ -92,6 +98,16 @@ class Tokenizers:
         return [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
                 for i, p in enumerate(pieces)]
 
+    @cached_property
+    def keep_words_apart(self) -> bool:
+        """Whether no entry of either side reaches from a word over the space behind it."""
+        return not any(re.search(r"\S ", entry.decode(errors="replace")) for entry in chain(self.a_bytes, self.b_bytes))
+
+    @cached_property
+    def aligner(self) -> "WordAligner":
+        """Kept with the tokenizers, so that later tasks of a worker find its words known."""
+        return WordAligner(self)
+
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """The ids of each text by A, after a space, and by B, which adds a space itself."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -114,20 +130,20 @@ class Aligned:
     links_before: np.ndarray
 
 
-def align(a_ids: list[list[int]], b_ids: list[list[int]], a_sizes: np.ndarray, b_sizes: np.ndarray) -> Aligned:
+def align(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray, text_ends: np.ndarray) -> Aligned:
     """Link the tokens of texts that both tokenizers cover byte for byte.
 
+    ``text_ends`` counts the bytes before the first text and up to each text's end.
+
     ``links`` pairs the places of overlapping tokens. Between two neighbouring
     token ends, of either side, lies exactly one pair. Ends are marked in one
     array over all bytes, so running counts of the marks give all places.
     """
-    a, b = (np.fromiter((i for ids in side for i in ids), np.int64) for side in (a_ids, b_ids))
-    a_before, b_before = (np.cumsum([0] + [len(ids) for ids in side]) for side in (a_ids, b_ids))
     a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
+    a_before, b_before = (np.searchsorted(ends, text_ends, "right") for ends in (a_ends, b_ends))
     of_a, of_b = np.zeros((2, int(a_ends[-1]) + 1 if len(a) else 1), bool)
     of_a[a_ends], of_b[b_ends] = True, True
     ends, groups = np.flatnonzero(of_a | of_b), np.cumsum(of_a & of_b)
-    text_ends = np.concatenate([[0], a_ends])[a_before]
     links = np.stack([np.cumsum(side)[ends] - side[ends] for side in (of_a, of_b)])
     return Aligned(a, b, a_before, b_before, groups[a_ends] - (of_a & of_b)[a_ends],
                    groups[b_ends] - (of_a & of_b)[b_ends], groups[text_ends], links,
@@ -136,14 +152,15 @@ def align(a_ids: list[list[int]], b_ids: list[list[int]], a_sizes: np.ndarray, b
 
 @cache
 def _marked_ids(size: int) -> list[str]:
-    """Each id behind a comma, then each behind a bar, then each behind a semicolon."""
-    return [mark + str(i) for mark in ",|;" for i in range(size)]
+    """Each id behind a comma, then each behind a bar, a semicolon and a line end."""
+    return [mark + str(i) for mark in ",|;\n" for i in range(size)]
 
 
-def group_digests(found: Aligned) -> list[str]:
-    """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``."""
+def written_groups(found: Aligned) -> list[bytes]:
+    """Each text's groups, written as ``a1,a2|b1;a3|b2,b3``."""
+    out = np.full(len(found.a_before) - 1, b"", object)
     if not len(found.a):
-        return [""] * (len(found.a_before) - 1)
+        return out.tolist()
     size = 1 << int(max(found.a.max(), found.b.max())).bit_length()
     a_in, b_in = (np.cumsum(np.bincount(g, minlength=found.groups_before[-1])) for g in (found.group_of_a, found.group_of_b))
     written = np.empty(len(found.a) + len(found.b), np.int64)
@@ -152,9 +169,89 @@ def group_digests(found: Aligned) -> list[str]:
         found.a + 2 * size * (np.diff(found.group_of_a, prepend=-1) > 0))
     written[np.arange(len(found.b)) + a_in[found.group_of_b]] = (
         found.b + size * (np.diff(found.group_of_b, prepend=-1) > 0))
-    marked, codes, starts = _marked_ids(size), written.tolist(), (found.a_before + found.b_before).tolist()
-    return [hashlib.sha256("".join(map(marked.__getitem__, codes[s:e]))[1:].encode()).hexdigest() if e > s else ""
-            for s, e in zip(starts, starts[1:])]
+    starts = found.a_before + found.b_before
+    filled = np.diff(starts) > 0
+    written[starts[:-1][filled]] += size
+    out[filled] = "".join(map(_marked_ids(size).__getitem__, written.tolist()))[1:].encode().split(b"\n")
+    return out.tolist()
+
+
+class WordAligner:
+    """Aligns texts word by word, and keeps what it found for each word.
+
+    Texts are cut before single spaces between other characters. No token
+    crosses these places, so both sides have a token end there. ``counts`` are
+    the tokens of A and of B, the groups and the links of each known word.
+    """
+
+    def __init__(self, tokenizers: Tokenizers):
+        self.tokenizers = tokenizers
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in side]) for side in (tokenizers.a_bytes, tokenizers.b_bytes))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.codes: dict[str, int] = {}
+        self.groups: list[bytes] = []
+        self.counts, self.pairs, self.characters = np.zeros((0, 4), np.int64), np.zeros(0, np.int64), 0
+
+    def _learn(self, words: list[str]) -> None:
+        # Many words are encoded as one text, but not those with white space at an edge.
+        edged = [w for w in words if w[0].isspace() or w[-1].isspace()] if self.tokenizers.keep_words_apart else words
+        plain = list({*words}.difference(edged))
+        runs = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)] + [[w] for w in edged]
+        words, sizes, a_ids, b_ids = [], [0], [], []
+        while runs:
+            again = []
+            for run, *ids in zip(runs, *self.tokenizers.encode([" ".join(r) for r in runs])):
+                text = " " + " ".join(run)
+                whole = all(b"".join(map(side.__getitem__, i)) == text.encode() for side, i in
+                            zip((self.tokenizers.a_bytes, self.tokenizers.b_bytes), ids))
+                if len(run) > 1 and not whole:
+                    again += [[w] for w in run]
+                    continue
+                words += run
+                sizes += [whole * (1 + len(w.encode())) for w in run]
+                if whole:
+                    a_ids += ids[0]
+                    b_ids += ids[1]
+            runs = again
+        found = align(np.array(a_ids, np.int64), np.array(b_ids, np.int64), self.a_sizes, self.b_sizes, np.cumsum(sizes))
+        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
+        self.groups += written_groups(found)
+        self.counts = np.concatenate([self.counts, np.stack([np.diff(x) for x in (
+            found.a_before, found.b_before, found.groups_before, found.links_before)], 1)])
+        self.pairs = np.concatenate([self.pairs, found.a[found.links[0]] << ID_BITS | found.b[found.links[1]]])
+        self.characters += sum(map(len, words))
+
+    def _codes(self, words: list[list[str]]) -> list[int]:
+        every = list(chain.from_iterable(words))
+        new = list({*every}.difference(self.codes))
+        if self.codes and (len(self.codes) + len(new) > KNOWN_WORDS
+                           or self.characters + sum(map(len, new)) > KNOWN_CHARACTERS):
+            self._forget()
+            new = list({*every})
+        if new:
+            self._learn(new)
+        return list(map(self.codes.__getitem__, every))
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """The four counts and the digest of groups of each text, and the linked pairs of all texts in turn."""
+        apart = self.tokenizers.keep_words_apart
+        words = [(re.split(r"(?<=\S) (?=\S)", t) if apart else [t]) if t else [] for t in texts]
+        codes = self._codes(words)
+        ends = np.cumsum([0] + [len(w) for w in words])
+        # A text with a word that does not come back byte for byte is judged as a whole.
+        broken = {int(i) for i in np.searchsorted(ends, np.flatnonzero(self.counts[codes, 0] == 0), "right") - 1}
+        if any(len(words[i]) > 1 for i in broken):
+            words = [[t] if i in broken else w for i, (t, w) in enumerate(zip(texts, words))]
+            codes, ends = self._codes(words), np.cumsum([0] + [len(w) for w in words])
+        counts, bounds = self.counts[codes], ends.tolist()
+        written = [b";".join(map(self.groups.__getitem__, codes[s:e])) for s, e in zip(bounds, bounds[1:])]
+        last = np.cumsum(self.counts[:, 3])[codes]
+        links = counts[:, 3]
+        at = np.repeat(last - np.cumsum(links), links) + np.arange(links.sum())
+        return (np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(counts, 0)])[ends], axis=0),
+                [hashlib.sha256(w).hexdigest() if w else "" for w in written], self.pairs[at])
 
 
 def pack_arrays(*arrays: np.ndarray) -> bytes:
@@ -185,8 +282,7 @@ def encode_runs(documents: DataFrame, tokenizers: Tokenizers, parts: int = PARTS
     shared = documents.sparkSession.sparkContext.broadcast(tokenizers)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        both = shared.value
-        a_sizes, b_sizes = (np.array([len(x) for x in side]) for side in (both.a_bytes, both.b_bytes))
+        aligner = shared.value.aligner
         # Runs are numbered within the task, so a repeated task writes the same numbers.
         run, place, size = TaskContext.get().partitionId() << 24, 0, 0
         pairs, places, links = [], [], []
@@ -210,20 +306,12 @@ def encode_runs(documents: DataFrame, tokenizers: Tokenizers, parts: int = PARTS
             for first in range(0, len(batch), TEXTS_AT_ONCE):
                 rows = batch.iloc[first:first + TEXTS_AT_ONCE]
                 texts = [t or "" for t in rows["text"]]
-                a_ids, b_ids = both.encode(texts)
-                for i, text in enumerate(texts):
-                    whole = b" " + text.encode()
-                    if not text or any(b"".join(map(side.__getitem__, ids)) != whole for side, ids in
-                                       ((both.a_bytes, a_ids[i]), (both.b_bytes, b_ids[i]))):
-                        a_ids[i], b_ids[i] = [], []
-                found = align(a_ids, b_ids, a_sizes, b_sizes)
+                counts, digests, pair = aligner.align(texts)
                 numbers = np.arange(place, place + len(texts))
                 yield pd.DataFrame({
-                    "run": run, "place": numbers, "doc_id": rows["doc_id"].to_numpy(), "n_a": np.diff(found.a_before),
-                    "n_b": np.diff(found.b_before), "n_groups": np.diff(found.groups_before),
-                    "n_links": np.diff(found.links_before), "groups_sha256": group_digests(found)})
-                pair = found.a[found.links[0]] << ID_BITS | found.b[found.links[1]]
-                owner = np.repeat(numbers, np.diff(found.links_before))
+                    "run": run, "place": numbers, "doc_id": rows["doc_id"].to_numpy(), "n_a": counts[:, 0],
+                    "n_b": counts[:, 1], "n_groups": counts[:, 2], "n_links": counts[:, 3], "groups_sha256": digests})
+                owner = np.repeat(numbers, counts[:, 3])
                 order = np.lexsort((owner, pair))
                 pair, owner = pair[order], owner[order]
                 new = np.flatnonzero((np.diff(pair, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))

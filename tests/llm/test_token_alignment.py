@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 
 from skyledger.llm import token_alignment
-from skyledger.llm.token_alignment import Tokenizers, align_tokenizers, pack_arrays, run_token_alignment, unpack_arrays
+from skyledger.llm.token_alignment import (Tokenizers, WordAligner, align_tokenizers, pack_arrays,
+                                           run_token_alignment, unpack_arrays)
 from tests.llm.rows import documents, prose
 from tests.support import data_dir
 
@@ -66,6 +67,20 @@ def test_matches_every_pair_of_tokens_compared(spark, tokenizers, monkeypatch):
     assert {(r.a_id, r.b_id): r.documents for r in pairs.collect()} == holders
 
 
+def test_words_are_encoded_once_and_white_space_stays_whole(tokenizers, monkeypatch):
+    texts = ["a b\x1c c  d  e   f \n g\n\n h", "a ▁b c", " a b", "a b ", "don't 's it'S 12 3", "x \u3000 y\xa0 z", "é \u0301 x"]
+    wanted, _ = brute_force(texts, tokenizers)
+    encode, seen = Tokenizers.encode, []
+    monkeypatch.setattr(Tokenizers, "encode", lambda self, t: seen.extend(t) or encode(self, t))
+    aligner = WordAligner(tokenizers)
+    counts, digests, _ = aligner.align(texts)
+    assert [(*c, d) for c, d in zip(counts.tolist(), digests)] == [(*w[:4], w[6]) for w in wanted]
+    seen.clear()
+    repeated = [prose(1)] * 20
+    assert len({*aligner.align(repeated)[1], *aligner.align(repeated)[1]}) == 1
+    assert sum(map(len, seen)) <= len(prose(1))
+
+
 def test_many_runs(spark, tokenizers, monkeypatch):
     """Small runs, merged in several groups, give the same sums."""
     monkeypatch.setattr(token_alignment, "RUNS_AT_ONCE", 2)
