@@ -38,65 +38,83 @@ SHARD_DOCUMENTS, SHARD_TOKENS = 4096, 16_000_000
 SEEDS, NEIGHBOURS = 512, 32
 # The splits are fitted on about so many documents and give 2 ** DEPTH groups.
 SAMPLE_DOCUMENTS, DEPTH, AXES = 8192, 8, 48
-CACHED_WORDS = 700_000
-WORDS_PER_CALL = 2000
+CACHED_WORDS = 1_000_000
+WORDS_PER_CALL = 128
 SEPARATOR = "~"
 
 
 class WordTokenizer:
-    """A tokenizer whose pieces never cross white space, with its results kept per word."""
+    """A tokenizer whose pieces never cross white space, with its results kept per word.
+
+    ``known`` holds the words, and ``ids`` their ids one after another up to ``ends``.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.inner = Tokenizer.from_file(path)
         if self.inner.get_vocab_size() > 1 << 16:
             raise ValueError("ids must fit 16 bits")
-        self.separator = self._ids(SEPARATOR)
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.inner.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
-
-    def _learn(self, words: list[str]) -> None:
-        # "word." and "word," are the word's ids and the mark's: letters and marks never share a piece.
-        marked = [w for w in words if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
-        new = list({*words}.difference(marked).union([w[:-1] for w in marked], ".,").difference(self.known))
-        # Many words are encoded in one call, with a separator that none of them holds.
-        plain = [w for w in new if SEPARATOR not in w]
+        self.separator = self._ids(self.inner, SEPARATOR)
+        # Words of a-z need no more than the model. Their last piece carries the suffix, if the model has one.
+        self.letters = Tokenizer(self.inner.model)
+        self.letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.suffix = self.inner.model.end_of_word_suffix
+        self.last = np.zeros(1 << 16, bool)
+        self.last[[i for t, i in self.inner.get_vocab().items() if self.suffix and t.endswith(self.suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.ends = pa.array([], pa.large_string()), np.zeros(0, "<u2"), np.zeros(0, np.int64)
+
+    @staticmethod
+    def _ids(tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
+
+    def _learn(self, words: pa.Array) -> None:
+        """Many words are encoded in one call."""
+        simple = pc.match_substring_regex(words, "^[a-z]+$" if self.suffix else "^$")
+        letters, others = words.filter(simple), words.filter(pc.invert(simple)).to_pylist()
+        found, sizes = [self.ids], [np.diff(self.ends, prepend=0)]
+        for at in range(0, len(letters), WORDS_PER_CALL):
+            found.append(self._ids(self.letters, " ".join(letters[at:at + WORDS_PER_CALL].to_pylist())))
+            sizes.append(np.diff(np.flatnonzero(self.last[found[-1]]), prepend=-1))
+        # The others stand apart by a separator that none of them holds.
+        plain, odd = ([w for w in others if (SEPARATOR in w) == held] for held in (False, True))
         for at in range(0, len(plain), WORDS_PER_CALL):
-            some = plain[at:at + WORDS_PER_CALL]
-            ids = self._ids(f" {SEPARATOR} ".join(some))
-            ends = [*np.flatnonzero(ids == self.separator[0]).tolist(), len(ids)]
-            raw = ids.tobytes()
-            self.known.update((w, raw[2 * start:2 * end]) for w, start, end in
-                              zip(some, [0, *(e + 1 for e in ends)], ends, strict=False))
-        self.known.update((w, self._ids(w).tobytes()) for w in new if SEPARATOR in w)
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
+            ids = self._ids(self.inner, f" {SEPARATOR} ".join([*plain[at:at + WORDS_PER_CALL], ""]))
+            apart = ids == self.separator[0]
+            found.append(ids[~apart])
+            sizes.append(np.diff(np.flatnonzero(apart), prepend=-1) - 1)
+        for word in odd:
+            found.append(self._ids(self.inner, word))
+            sizes.append(np.array([len(found[-1])]))
+        self.known = pa.concat_arrays([self.known, letters, pa.array(plain + odd, pa.large_string())])
+        self.ids, self.ends = np.concatenate(found), np.cumsum(np.concatenate(sizes))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The 16-bit ids of each text."""
         # The vocabulary is lower case, so A-Z can be lowered before the look-up.
         lower = pc.replace_substring(pc.ascii_lower(pa.array(texts, pa.large_string())), "\n", " ")
-        split = pc.split_pattern(lower, " ")
+        # Letters and marks never share a piece, so "word." and "word," need not be words of their own.
+        split = pc.split_pattern(pc.replace_substring_regex(lower, "([a-z])([.,])", r"\1 \2"), " ")
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = words
-        if new:
-            self._learn(new)
-        found = [self.known[w] for w in words]
-        ids = np.frombuffer(b"".join(found), "<u2")
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 2
+        words = coded.dictionary
+        place = pc.index_in(words, self.known)
+        if place.null_count and len(self.known) + place.null_count > CACHED_WORDS:
+            self._forget()
+            place = pa.nulls(len(words), pa.int32())
+        if place.null_count:
+            start = len(self.known)
+            self._learn(words.filter(place.is_null()))
+            place = pc.coalesce(place, pc.add(pc.index_in(words, self.known[start:]), pa.scalar(start, pa.int32())))
+        sizes, code = np.diff(self.ends, prepend=0), place.to_numpy()[coded.indices.to_numpy()]
         # Every word of the texts is replaced by its run of ids.
-        code = coded.indices.to_numpy()
         length = sizes[code]
         ends = np.cumsum(length)
-        runs = np.repeat((np.cumsum(sizes) - sizes)[code] - (ends - length), length)
+        runs = np.repeat(self.ends[code] - ends, length)
         bounds = np.append(0, ends)[split.offsets.to_numpy()]
-        return np.split(ids[runs + np.arange(len(runs))], bounds[1:-1])
+        return np.split(self.ids[runs + np.arange(len(runs))], bounds[1:-1])
 
 
 @lru_cache(maxsize=1)

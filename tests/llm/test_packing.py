@@ -53,6 +53,18 @@ def test_word_by_word_ids_are_the_same(path):
         assert got.tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_words_with_marks_are_not_encoded_again(path, monkeypatch):
+    """The word, letter and mark order is made up for the test."""
+    tokenizer, encoded = WordTokenizer(path), []
+    ids = WordTokenizer._ids
+    monkeypatch.setattr(WordTokenizer, "_ids", staticmethod(lambda t, text: encoded.append(text) or ids(t, text)))
+    texts = ["river river, river. RIVER", "river İ. İ, i̇.", "river. delta,"]
+    plain = Tokenizer.from_file(path)
+    for text in texts:
+        assert tokenizer.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert " ".join(encoded).split().count("river") == 1 and "~ river" not in " ".join(encoded)
+
+
 def terms(*documents):
     return TermCounts.of([np.array(d) for d in documents])
 
