@@ -6,8 +6,10 @@ trigger: the smallest hash inside it. The parse says which document holds a
 phrase first; later copies go whole. Distinct phrases with the same trigger can
 still share strings. They form the dictionary, whose suffixes are sorted to a
 depth of 100 bytes to find the strings that an earlier phrase holds. A trigger
-at the edge of a very common passage has too many phrases for one task; their
-strings are spread by their own content instead.
+at the edge of a very common passage has too many phrases for one task. These are
+sorted by what stands around the trigger, which shows how far a phrase can agree
+with any other; only strings within that reach are compared, spread by their own
+content.
 """
 
 from __future__ import annotations
@@ -20,12 +22,14 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.session import new_work_folder
 from skyledger.sources.tables import read_table
 
 LENGTH = 100
 TRIGGER = 24  # bytes under the rolling hash
+REACH = LENGTH - TRIGGER  # bytes of a string that may stand on one side of its trigger
 BLOCK = 1 << 15  # string starts parsed at a time
 PHRASES_PER_FRAME = 200_000
 PHRASES_PER_SHARD = 10_000
@@ -108,39 +112,86 @@ def repeated_spans(bodies: list[bytes]) -> list[list[dict[str, int]]]:
     return out
 
 
+def _with_agreement(phrases: DataFrame, side: str) -> DataFrame:
+    """Adds ``<side>_shared``: how many bytes of ``side`` a phrase shares at most with another of its trigger.
+
+    Sorted phrases share most with a neighbour. One at the end of a task does not
+    see its neighbour, so it counts as sharing all.
+    """
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, before = None, REACH
+        for batch in batches:
+            batch = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
+            if not len(batch):
+                continue
+            sides = np.array(batch[side].tolist(), f"S{REACH}").view(np.uint8).reshape(len(batch), REACH)
+            trigger = batch["trigger"].to_numpy()
+            same = (sides[1:] == sides[:-1]) & (trigger[1:] == trigger[:-1])[:, None]
+            shared = np.concatenate([[before], np.logical_and.accumulate(same, 1).sum(1), [REACH]])
+            yield batch.assign(**{f"{side}_shared": np.maximum(shared[:-1], shared[1:])})[:-1]
+            waiting, before = batch[-1:], shared[-2]
+        if waiting is not None:
+            yield waiting.assign(**{f"{side}_shared": REACH})
+
+    order = ["trigger", side, "doc_id", "first"]
+    return phrases.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+        measure, T.StructType([*phrases.schema.fields, T.StructField(f"{side}_shared", T.IntegerType())]))
+
+
+def _strings_to_compare(bodies: DataFrame) -> DataFrame:
+    """The phrases with the first and last string (``low``, ``high``) that another phrase of the trigger may hold."""
+    # The bytes before the trigger are turned round, to sort by the nearest ones first.
+    around = (bodies.withColumn("lead", (F.col("at") - F.col("first")).cast("int"))
+              .withColumn("before", F.expr("unhex(reverse(hex(substring(body, 1, lead))))"))
+              .withColumn("after", F.expr(f"substring(body, lead + {TRIGGER + 1})")))
+    return _with_agreement(_with_agreement(around, "before"), "after").select(
+        "trigger", "phrase", "doc_id", "first", "body", F.greatest(F.lit(0), F.expr("lead - before_shared")).alias("low"),
+        F.least(F.length("body") - LENGTH, F.expr(f"lead + after_shared - {REACH}")).alias("high")).where("low <= high")
+
+
 def _spans_of_common_triggers(bodies: DataFrame) -> DataFrame:
     """What ``repeated_spans`` finds, for phrases of any number with the same trigger.
 
-    Each string has one first place. All other strings of a phrase are repeats,
-    so only first places are brought together, and never all copies of a string.
+    Each string has one first place. All other strings of a phrase that are
+    compared are repeats, so only first places are brought together, and never
+    all copies of a string.
     """
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 2000):
-                rows = [(xxhash.xxh3_128_digest(body[i:i + LENGTH]), doc_id, first, i)
-                        for doc_id, first, body in batch[["doc_id", "first", "body"]][at:at + 2000].itertuples(index=False)
-                        for i in range(len(body) - LENGTH + 1)]
-                yield pd.DataFrame(rows, columns=["string", "doc_id", "first", "inside"])
+                origins: dict[bytes, tuple[int, int, int]] = {}
+                for doc_id, first, body, low, high in batch[[*place, "body", "low", "high"]][at:at + 2000].itertuples(index=False):
+                    for i in range(low, high + 1):
+                        string = xxhash.xxh3_128_digest(body[i:i + LENGTH])
+                        origins[string] = min(origins.get(string, (doc_id, first, i)), (doc_id, first, i))
+                yield pd.DataFrame([(string, *origin) for string, origin in origins.items()],
+                                   columns=["string", *place, "inside"])
 
     def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             spans = []
-            for strings, new in zip(batch["strings"], batch["new"]):
-                seen = np.ones(strings + 2, np.int8)
+            for low, high, new in zip(batch["low"], batch["high"], batch["new"]):
+                seen = np.ones(high - low + 3, np.int8)
                 seen[[0, -1]] = 0
                 if new is not None:
-                    seen[np.asarray(new, np.int64) + 1] = 0
+                    seen[np.asarray(new, np.int64) - low + 1] = 0
                 edges = np.flatnonzero(np.diff(seen)).reshape(-1, 2).tolist()
-                spans.append([{"low": low, "high": end - 1 + LENGTH} for low, end in edges])
+                spans.append([{"low": low + start, "high": low + end - 1 + LENGTH} for start, end in edges])
             out = batch[["trigger", "phrase"]].assign(spans=spans)
             yield out[out["spans"].map(len) > 0]
 
     place = ["doc_id", "first"]
-    new = (bodies.select(*place, "body").mapInPandas(strings, "string binary, doc_id long, first long, inside int")
+    # Stored, as the reach of phrases at the ends of tasks may differ when it is computed again.
+    folder = new_work_folder(bodies.sparkSession, "common-passages")
+    _strings_to_compare(bodies).write.parquet(folder)
+    compared = bodies.sparkSession.read.schema(
+        "trigger long, phrase long, doc_id long, first long, body binary, low int, high int").parquet(folder)
+    new = (compared.select(*place, "body", "low", "high")
+           .mapInPandas(strings, "string binary, doc_id long, first long, inside int")
            .groupBy("string").agg(F.min(F.struct(*place, "inside")).alias("origin"))
            .groupBy("origin.doc_id", "origin.first").agg(F.collect_list("origin.inside").alias("new")))
-    return (bodies.select("trigger", "phrase", *place, (F.length("body") - LENGTH + 1).alias("strings"))
-            .join(new, place, "left").select("trigger", "phrase", "strings", "new")
+    return (compared.select("trigger", "phrase", *place, "low", "high").join(new, place, "left")
+            .select("trigger", "phrase", "low", "high", "new")
             .mapInPandas(others, "trigger long, phrase long, spans array<struct<low:int,high:int>>"))
 
 

@@ -52,3 +52,23 @@ def test_phrases_of_a_common_trigger_are_not_compared_in_one_task(spark, monkeyp
     rows = remove_repeated_passages(documents(spark, texts)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.remaining).hexdigest()) for r in rows} == wanted
     assert calls[0] > 20
+
+
+def test_only_strings_that_may_be_shared_are_compared(spark, monkeypatch):
+    """A common passage between words of each text's own; the texts are made up."""
+    monkeypatch.setattr(passage_dedup, "PHRASES_PER_TRIGGER", 20)
+    passage = prose(0)[:130]
+    texts = [prose(2 * i + 1)[:200] + passage + prose(2 * i + 2)[:200] for i in range(200)]
+    find, sizes = passage_dedup._strings_to_compare, []
+
+    def counted(bodies):
+        found = find(bodies.coalesce(1)).localCheckpoint()
+        sizes.append((bodies.selectExpr(f"sum(length(body) - {passage_dedup.LENGTH - 1})").first()[0],
+                      found.selectExpr("sum(high - low + 1)").first()[0]))
+        return found
+
+    monkeypatch.setattr(passage_dedup, "_strings_to_compare", counted)
+    rows = remove_repeated_passages(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.remaining).hexdigest())
+            for r in rows} == expected(dict(enumerate(texts)))
+    assert sizes[0][1] < sizes[0][0] / 2
